@@ -1,0 +1,56 @@
+"""Each job against its reference SQL, run by DuckDB over the same feeds."""
+
+import os
+
+import pytest
+
+from caredock.plans import cleaning, dimensions, facts, reports
+from tests.oracle import assert_same, duck
+
+CASES = {
+    "clean_visit_records": (cleaning.clean_visit_records_job, cleaning.CLEAN_VISIT_RECORDS_SQL),
+    "clean_billing": (cleaning.clean_billing_job, cleaning.CLEAN_BILLING_SQL),
+    "clean_pharmacy": (cleaning.clean_pharmacy_job, cleaning.CLEAN_PHARMACY_SQL),
+    "clean_health_reports": (cleaning.clean_health_reports_job, cleaning.CLEAN_HEALTH_REPORTS_SQL),
+    "standardize_visit_dates": (cleaning.standardize_visit_dates_job, cleaning.STANDARDIZE_VISIT_DATES_SQL),
+    "conform_billing_types": (cleaning.conform_billing_types_job, cleaning.CONFORM_BILLING_TYPES_SQL),
+    "quarantine_rejected_rows": (cleaning.quarantine_rejected_rows_job, cleaning.QUARANTINE_REJECTED_ROWS_SQL),
+    "dim_patient": (dimensions.dim_patient_job, dimensions.DIM_PATIENT_SQL),
+    "dim_diagnosis": (dimensions.dim_diagnosis_job, dimensions.DIM_DIAGNOSIS_SQL),
+    "dim_date": (dimensions.dim_date_job, dimensions.DIM_DATE_SQL),
+    "dim_supplier": (dimensions.dim_supplier_job, dimensions.DIM_SUPPLIER_SQL),
+    "dim_zip_code": (dimensions.dim_zip_code_job, dimensions.DIM_ZIP_CODE_SQL),
+    "upsert_patients_last_wins": (dimensions.upsert_patients_last_wins_job, dimensions.UPSERT_PATIENTS_LAST_WINS_SQL),
+    "insert_suppliers_if_absent": (dimensions.insert_suppliers_if_absent_job, dimensions.INSERT_SUPPLIERS_IF_ABSENT_SQL),
+    "assign_medication_ids": (dimensions.assign_medication_ids_job, dimensions.ASSIGN_MEDICATION_IDS_SQL),
+    "fact_treatment_costs": (facts.fact_treatment_costs_job, facts.FACT_TREATMENT_COSTS_SQL),
+    "fact_medication_demand": (facts.fact_medication_demand_job, facts.FACT_MEDICATION_DEMAND_SQL),
+    "fact_outbreak": (facts.fact_outbreak_job, facts.FACT_OUTBREAK_SQL),
+    "fact_patient_visits": (facts.fact_patient_visits_job, facts.FACT_PATIENT_VISITS_SQL),
+    "fact_billing": (facts.fact_billing_job, facts.FACT_BILLING_SQL),
+    "report_treatment_cost": (reports.report_treatment_cost_job, reports.REPORT_TREATMENT_COST_SQL),
+    "report_treatment_cost_ci": (reports.report_treatment_cost_ci_job, reports.REPORT_TREATMENT_COST_CI_SQL),
+    "report_cost_by_age_band": (reports.report_cost_by_age_band_job, reports.REPORT_COST_BY_AGE_BAND_SQL),
+    "monthly_treatment_cost": (reports.monthly_treatment_cost_job, reports.MONTHLY_TREATMENT_COST_SQL),
+    "claim_rate_by_diagnosis": (reports.claim_rate_by_diagnosis_job, reports.CLAIM_RATE_BY_DIAGNOSIS_SQL),
+    "report_replenishment": (reports.report_replenishment_job, reports.REPORT_REPLENISHMENT_SQL),
+    "supplier_replenishment_summary": (
+        reports.supplier_replenishment_summary_job,
+        reports.SUPPLIER_REPLENISHMENT_SUMMARY_SQL,
+    ),
+    "report_outbreak_visits": (reports.report_outbreak_visits_job, reports.REPORT_OUTBREAK_VISITS_SQL),
+    "outbreak_visits_by_month": (reports.outbreak_visits_by_month_job, reports.OUTBREAK_VISITS_BY_MONTH_SQL),
+    "report_outbreak_by_region": (reports.report_outbreak_by_region_job, reports.REPORT_OUTBREAK_BY_REGION_SQL),
+    "report_outbreak_visits_numeric_zip": (
+        reports.report_outbreak_visits_numeric_zip_job,
+        reports.REPORT_OUTBREAK_VISITS_NUMERIC_ZIP_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job, sql = CASES[name]
+    assert_same(job(spark, root), duck(root), sql)
