@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from caredock.plans import cleaning, dimensions, facts, reports
+from caredock.plans import analytics, cleaning, dimensions, facts, reports
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -45,6 +45,29 @@ CASES = {
         reports.report_outbreak_visits_numeric_zip_job,
         reports.REPORT_OUTBREAK_VISITS_NUMERIC_ZIP_SQL,
     ),
+    "monthly_visit_trend": (analytics.monthly_visit_trend_job, analytics.MONTHLY_VISIT_TREND_SQL),
+    "weekday_visit_profile": (analytics.weekday_visit_profile_job, analytics.WEEKDAY_VISIT_PROFILE_SQL),
+    "monthly_billing_totals": (analytics.monthly_billing_totals_job, analytics.MONTHLY_BILLING_TOTALS_SQL),
+    "patient_cost_totals": (analytics.patient_cost_totals_job, analytics.PATIENT_COST_TOTALS_SQL),
+    "visit_billing_reconciliation": (
+        analytics.visit_billing_reconciliation_job,
+        analytics.VISIT_BILLING_RECONCILIATION_SQL,
+    ),
+    "region_daily_cases": (analytics.region_daily_cases_job, analytics.REGION_DAILY_CASES_SQL),
+    "report_visit_spikes": (analytics.report_visit_spikes_job, analytics.REPORT_VISIT_SPIKES_SQL),
+    "report_outbreak_correlation": (
+        analytics.report_outbreak_correlation_job,
+        analytics.REPORT_OUTBREAK_CORRELATION_SQL,
+    ),
+    "diagnosis_description_conflicts": (
+        analytics.diagnosis_description_conflicts_job,
+        analytics.DIAGNOSIS_DESCRIPTION_CONFLICTS_SQL,
+    ),
+    "supplier_name_conflicts": (analytics.supplier_name_conflicts_job, analytics.SUPPLIER_NAME_CONFLICTS_SQL),
+    "zip_city_changes": (analytics.zip_city_changes_job, analytics.ZIP_CITY_CHANGES_SQL),
+    "repeated_visit_records": (analytics.repeated_visit_records_job, analytics.REPEATED_VISIT_RECORDS_SQL),
+    "late_arrival_profile": (analytics.late_arrival_profile_job, analytics.LATE_ARRIVAL_PROFILE_SQL),
+    "report_demand_trend": (analytics.report_demand_trend_job, analytics.REPORT_DEMAND_TREND_SQL),
 }
 
 
