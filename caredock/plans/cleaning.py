@@ -187,6 +187,59 @@ def rejected_rows(visits: DataFrame, bills: DataFrame, pharmacy: DataFrame, heal
     return result
 
 
+# --- imputation -------------------------------------------------------------
+
+IMPUTE_OUTPUT = ["patient_id", "procedure_cost", "medication_cost", "insurance_claim", "billing_date"]
+
+
+def default_fill_rules() -> dict[str, F.Column]:
+    """Missing medication cost is 0.00 and a missing claim flag is false."""
+    return {"medication_cost": F.lit(0).cast("decimal(10,2)"), "insurance_claim": F.lit(False)}
+
+
+def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fill each column's nulls with its mean over ``df``, rounded half up to
+    two places. The mean is a scalar subquery, computed once."""
+    fills = {}
+    for c in columns:
+        mean = df.select(F.round(F.avg(c), 2).cast(df.schema[c].dataType)).scalar()
+        fills[c] = F.coalesce(F.col(c), mean)
+    return df.withColumns(fills)
+
+
+def impute_rules(df: DataFrame, rules: dict[str, F.Column] | None = None) -> DataFrame:
+    """Fill nulls by one fixed expression per column; other columns untouched."""
+    rules = default_fill_rules() if rules is None else rules
+    return df.withColumns({c: F.coalesce(F.col(c), expr) for c, expr in rules.items()})
+
+
+# --- key checks on the raw feeds ---------------------------------------------
+
+def check_unique_keys(visits: DataFrame, bills: DataFrame, pharmacy: DataFrame) -> DataFrame:
+    """Null or repeated natural keys of the raw feeds, with their row counts."""
+    from caredock.operators import check_unique
+
+    def one(df: DataFrame, feed: str, key: F.Column) -> DataFrame:
+        keyed = df.select(key.alias("key"))
+        return check_unique(keyed, ["key"]).select(
+            F.lit(feed).alias("feed"), F.col("key").cast("string").alias("key_value"), "row_count"
+        )
+
+    return (
+        one(visits, "visit_records", F.col("patient_id"))
+        .unionByName(one(type_bills(bills), "billing_records", F.col("patient_id")))
+        .unionByName(one(pharmacy, "pharmacy_counts", F.col("medicine_name")))
+    )
+
+
+def check_foreign_keys(bills: DataFrame, visits: DataFrame) -> DataFrame:
+    """Distinct bills whose typed patient id matches no visit record's id."""
+    from caredock.operators import check_foreign_key
+
+    known = visits.select("patient_id").filter(F.col("patient_id").isNotNull()).distinct()
+    return check_foreign_key(type_bills(bills).select("_seq", "patient_id"), known, "patient_id")
+
+
 # --- jobs -------------------------------------------------------------------
 
 def clean_visit_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -218,6 +271,25 @@ def quarantine_rejected_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return rejected_rows(feeds.visits, feeds.bills, feeds.pharmacy, feeds.health).drop("raw")
 
 
+def impute_billing_mean_job(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_billing(Feeds(spark, root).bills).select(*IMPUTE_OUTPUT)
+    return impute_mean(clean, ["procedure_cost", "medication_cost"])
+
+
+def impute_billing_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    return impute_rules(clean_billing(Feeds(spark, root).bills).select(*IMPUTE_OUTPUT))
+
+
+def check_unique_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return check_unique_keys(feeds.visits, feeds.bills, feeds.pharmacy)
+
+
+def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return check_foreign_keys(feeds.bills, feeds.visits)
+
+
 # --- reference SQL (DuckDB, over the raw feeds) -----------------------------
 
 CLEAN_VISIT_RECORDS_SQL = f"WITH {clean_visits_cte()} SELECT * FROM clean_visits"
@@ -259,3 +331,30 @@ SELECT 'pharmacy_counts', _seq,
 FROM pharmacy_counts WHERE _seq NOT IN (SELECT _seq FROM clean_pharmacy)
 UNION ALL
 SELECT 'health_reports', _seq, 'invalid_date' FROM health_reports WHERE {f(VALID_DATE, 'report_date')} IS NULL"""
+
+IMPUTE_BILLING_MEAN_SQL = f"""WITH {typed_bills_cte()}, {clean_bills_cte()},
+m AS (SELECT CAST(round(avg(procedure_cost), 2) AS DECIMAL(10,2)) AS p,
+             CAST(round(avg(medication_cost), 2) AS DECIMAL(10,2)) AS mc FROM clean_bills)
+SELECT patient_id, coalesce(procedure_cost, m.p) AS procedure_cost, coalesce(medication_cost, m.mc) AS medication_cost,
+       insurance_claim, billing_date
+FROM clean_bills, m"""
+
+IMPUTE_BILLING_RULES_SQL = f"""WITH {typed_bills_cte()}, {clean_bills_cte()}
+SELECT patient_id, procedure_cost, coalesce(medication_cost, 0.00::DECIMAL(10,2)) AS medication_cost,
+       coalesce(insurance_claim, false) AS insurance_claim, billing_date
+FROM clean_bills"""
+
+CHECK_UNIQUE_KEYS_SQL = f"""WITH {typed_bills_cte()}
+SELECT 'visit_records' AS feed, CAST(patient_id AS VARCHAR) AS key_value, count(*) AS row_count
+FROM visit_records GROUP BY patient_id HAVING count(*) > 1 OR patient_id IS NULL
+UNION ALL
+SELECT 'billing_records', CAST(patient_id AS VARCHAR), count(*) FROM typed_bills
+GROUP BY patient_id HAVING count(*) > 1 OR patient_id IS NULL
+UNION ALL
+SELECT 'pharmacy_counts', medicine_name, count(*) FROM pharmacy_counts
+GROUP BY medicine_name HAVING count(*) > 1 OR medicine_name IS NULL"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {typed_bills_cte()}
+SELECT _seq, patient_id FROM typed_bills
+WHERE patient_id IS NOT NULL
+  AND patient_id NOT IN (SELECT patient_id FROM visit_records WHERE patient_id IS NOT NULL)"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from caredock.plans import analytics, cleaning, dimensions, facts, reports
+from caredock.plans import analytics, cleaning, dimensions, facts, history, reports
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -15,6 +15,10 @@ CASES = {
     "standardize_visit_dates": (cleaning.standardize_visit_dates_job, cleaning.STANDARDIZE_VISIT_DATES_SQL),
     "conform_billing_types": (cleaning.conform_billing_types_job, cleaning.CONFORM_BILLING_TYPES_SQL),
     "quarantine_rejected_rows": (cleaning.quarantine_rejected_rows_job, cleaning.QUARANTINE_REJECTED_ROWS_SQL),
+    "impute_billing_mean": (cleaning.impute_billing_mean_job, cleaning.IMPUTE_BILLING_MEAN_SQL),
+    "impute_billing_rules": (cleaning.impute_billing_rules_job, cleaning.IMPUTE_BILLING_RULES_SQL),
+    "check_unique_keys": (cleaning.check_unique_keys_job, cleaning.CHECK_UNIQUE_KEYS_SQL),
+    "check_foreign_keys": (cleaning.check_foreign_keys_job, cleaning.CHECK_FOREIGN_KEYS_SQL),
     "dim_patient": (dimensions.dim_patient_job, dimensions.DIM_PATIENT_SQL),
     "dim_diagnosis": (dimensions.dim_diagnosis_job, dimensions.DIM_DIAGNOSIS_SQL),
     "dim_date": (dimensions.dim_date_job, dimensions.DIM_DATE_SQL),
@@ -68,6 +72,8 @@ CASES = {
     "repeated_visit_records": (analytics.repeated_visit_records_job, analytics.REPEATED_VISIT_RECORDS_SQL),
     "late_arrival_profile": (analytics.late_arrival_profile_job, analytics.LATE_ARRIVAL_PROFILE_SQL),
     "report_demand_trend": (analytics.report_demand_trend_job, analytics.REPORT_DEMAND_TREND_SQL),
+    "scd2_patient_addresses": (history.scd2_patient_addresses_job, history.SCD2_PATIENT_ADDRESSES_SQL),
+    "visits_with_address_asof": (history.visits_with_address_asof_job, history.VISITS_WITH_ADDRESS_ASOF_SQL),
 }
 
 
