@@ -127,8 +127,11 @@ def clean_pharmacy(pharmacy: DataFrame) -> DataFrame:
 
 # --- public health ----------------------------------------------------------
 
-def clean_health_reports(health: DataFrame) -> DataFrame:
-    """Reports with a valid date and normalised zip; repeats are kept."""
+def clean_health_reports(health: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Reports with a valid date and normalised zip; repeats are kept.
+
+    ``extra`` names further input columns to carry along unchanged.
+    """
     return health.select(
         "_seq",
         normalize_zip("zip_code").alias("zip_code"),
@@ -137,6 +140,7 @@ def clean_health_reports(health: DataFrame) -> DataFrame:
         parse_valid_date("report_date").alias("report_date"),
         "city",
         "region",
+        *(extra or []),
     ).filter(F.col("report_date").isNotNull())
 
 
