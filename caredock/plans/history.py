@@ -55,3 +55,48 @@ vf AS (SELECT _seq, patient_id, CAST(year(d)*10000 + month(d)*100 + day(d) AS IN
 SELECT vf._seq, vf.patient_id, vf.date_id, h.address
 FROM vf LEFT JOIN h ON vf.patient_id = h.patient_id AND h.valid_from <= vf.d
                     AND (h.valid_to IS NULL OR h.valid_to > vf.d)"""
+
+
+# --- batch-by-batch merge into a stored history ---------------------------------
+
+def merge_address_batch(store, batch: DataFrame, step: str) -> None:
+    """Merge one batch of address changes into the stored Type 2 history.
+
+    The batch is kept in the change log under its batch ids (a rerun
+    replaces it). Only the patients present in the batch are rebuilt, from
+    their whole logged history, so late changes land in the right place.
+    """
+    from caredock.sources.tables import stage_batches
+
+    spark = store.spark
+    log_path = f"{store.root}/_address_log"
+    stage_batches(batch, log_path, "batch_id")
+    touched = batch.select("patient_id").distinct()
+    log = spark.read.parquet(log_path)
+    rebuilt = scd2_patient_addresses(log.join(touched, "patient_id", "left_semi"))
+    if store.has("address_history"):
+        merged = store.read("address_history").join(touched, "patient_id", "left_anti").unionByName(rebuilt)
+    else:
+        merged = rebuilt
+    store.publish({"address_history": store.write_version("address_history", merged)}, step)
+
+
+def scd2_incremental(spark: SparkSession, addresses: DataFrame, store_root: str, per: str = "month") -> DataFrame:
+    """Apply address batches in ascending arrival order; returns the final history.
+
+    ``per="batch"`` applies one arrival batch per step, ``per="month"``
+    one arrival month per step; both leave the same history after each
+    month. Steps already published are skipped on a restart.
+    """
+    from caredock.sources.tables import TableStore
+
+    store = TableStore(spark, store_root)
+    done = set(store.steps_done())
+    key = F.col("batch_id") if per == "batch" else (F.col("batch_id") / 100).cast("int")
+    steps = [r[0] for r in addresses.select(key.alias("k")).distinct().orderBy("k").collect()]
+    for k in steps:
+        step = f"{per}={k}"
+        if step in done:
+            continue
+        merge_address_batch(store, addresses.filter(key == k), step)
+    return store.read("address_history")

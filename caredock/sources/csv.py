@@ -49,5 +49,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("quoteAll", "false")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
