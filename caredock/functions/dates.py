@@ -22,9 +22,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_valid_date(c: Column | str) -> Column:
-    """The day named by a valid feed date, else null (time of day dropped)."""
+    """The day named by a valid feed date, else null (time of day dropped).
+
+    Behind the shape check the first ten characters are exactly
+    ``yyyy-MM-dd``, so a plain date cast (null for an impossible day) reads
+    them; it is cheaper than a pattern-driven parse.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.substring(t, 1, 10).try_cast("date"))
 
 
 def parse_any_date(c: Column | str) -> Column:
@@ -35,7 +40,7 @@ def parse_any_date(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.substring(t, 1, 10).try_cast("date"))
         .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "MM/dd/yyyy"))
         .when(t.rlike(DAY_FIRST_DATE_PATTERN), F.try_to_date(t, "dd-MM-yyyy"))
     )
