@@ -22,7 +22,7 @@ def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str |
     """Fact rows whose non-null key matches no dimension row."""
     dim_key = dim_key or key
     keys = dim.select(F.col(dim_key).alias(key)).filter(F.col(key).isNotNull())
-    return fact.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    return fact.filter(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*fact.columns)
 
 
 def check_max_length(df: DataFrame, limits: dict[str, int]) -> DataFrame:

@@ -19,7 +19,8 @@ def upsert_last_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     shuffle.
     """
     batch = batch.select(*target.columns)
-    return target.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    kept = target.join(batch.select(*keys), list(keys), "left_anti").select(*target.columns)
+    return kept.unionByName(batch)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,7 +75,8 @@ def merge_address_batch(store, batch: DataFrame, step: str) -> None:
     log = spark.read.parquet(log_path)
     rebuilt = scd2_patient_addresses(log.join(touched, "patient_id", "left_semi"))
     if store.has("address_history"):
-        merged = store.read("address_history").join(touched, "patient_id", "left_anti").unionByName(rebuilt)
+        current = store.read("address_history")
+        merged = current.join(touched, "patient_id", "left_anti").select(*current.columns).unionByName(rebuilt)
     else:
         merged = rebuilt
     store.publish({"address_history": store.write_version("address_history", merged)}, step)

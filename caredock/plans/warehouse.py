@@ -229,7 +229,8 @@ def _changed(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _replace_keys(old: DataFrame, rebuilt: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
     """``old`` without the touched keys, plus the rebuilt rows for them."""
-    return old.join(touched, keys, "left_anti").unionByName(rebuilt.select(*old.columns))
+    kept = old.join(touched, keys, "left_anti").select(*old.columns)
+    return kept.unionByName(rebuilt.select(*old.columns))
 
 
 def prepare_step(
@@ -256,7 +257,8 @@ def prepare_step(
     }
     new_health = cleaning.clean_health_reports(health.withColumn("_batch", batch_key("health_reports")), ["_batch"])
     batches = health.select(batch_key("health_reports").alias("_batch")).distinct()
-    merged["_clean_health"] = old["_clean_health"].join(batches, "_batch", "left_anti").unionByName(new_health)
+    kept_health = old["_clean_health"].join(batches, "_batch", "left_anti").select(*old["_clean_health"].columns)
+    merged["_clean_health"] = kept_health.unionByName(new_health)
 
     versions = {n: store.write_version(n, df) for n, df in merged.items()}
     new = {n: spark.read.parquet(p) for n, p in versions.items()}

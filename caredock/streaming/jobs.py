@@ -167,7 +167,7 @@ def stream_address_history(spark: SparkSession, landing: str, store: str, files_
         rebuilt = scd2_patient_addresses(log.join(touched, "patient_id", "left_semi"))
         if tables.has("address_history"):
             current = tables.read("address_history")
-            merged = current.join(touched, "patient_id", "left_anti").unionByName(rebuilt)
+            merged = current.join(touched, "patient_id", "left_anti").select(*current.columns).unionByName(rebuilt)
         else:
             merged = rebuilt
         path = tables.write_version("address_history", merged)
@@ -197,7 +197,8 @@ def _outbreak_for_dates(tables: TableStore, touched_days: DataFrame) -> None:
     )
     ids = days.select(date_id("day").alias("date_id"))
     if tables.has("fact_outbreak"):
-        fact = tables.read("fact_outbreak").join(ids, "date_id", "left_anti").unionByName(rebuilt)
+        current = tables.read("fact_outbreak")
+        fact = current.join(ids, "date_id", "left_anti").select(*current.columns).unionByName(rebuilt)
     else:
         fact = rebuilt
     tables.publish({"fact_outbreak": tables.write_version("fact_outbreak", fact)}, "outbreak")
