@@ -248,14 +248,16 @@ def report_outbreak_correlation(fact_visits: DataFrame, clean_health: DataFrame)
         F.sum(F.when(c_ok, F.col("x") * F.col("covid_cases"))).alias("sxy_c"),
     )
     diagnoses = daily.select("diagnosis_code").distinct()
-    # totals is a single aggregate row: its columns are read as scalar subqueries.
-    t = {c: totals.select(c).scalar() for c in totals.columns}
+    # totals is a single aggregate row, bound once as one struct-valued scalar
+    # subquery so it is computed once.
+    packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
+    t = {c: F.col("_t").getField(c) for c in totals.columns}
     z = F.lit(0).cast(dec)
 
     def g(c: str) -> F.Column:
         return F.coalesce(F.col(c), z)
 
-    return diagnoses.join(sums, "diagnosis_code", "left").select(
+    return diagnoses.join(sums, "diagnosis_code", "left").withColumn("_t", packed).select(
         "diagnosis_code",
         t["days"].alias("days"),
         _pearson(t["n_f"].cast(dec), g("sx_f"), F.coalesce(t["sy_f"], z), g("sxx_f"), F.coalesce(t["syy_f"], z), g("sxy_f")).alias("r_flu"),
@@ -462,8 +464,10 @@ def patient_cost_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cost_quantiles_by_diagnosis_job(spark: SparkSession, root: str) -> DataFrame:
+    from caredock.session import materialize
+
     feeds = Feeds(spark, root)
-    clean_visits = cleaning.clean_visit_records(feeds.visits)
+    clean_visits = materialize(cleaning.clean_visit_records(feeds.visits))
     return approx_cost_quantiles_by_diagnosis(_fact_bills(feeds, clean_visits), clean_visits)
 
 

@@ -155,7 +155,13 @@ def _raw_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
-def rejected_rows(visits: DataFrame, bills: DataFrame, pharmacy: DataFrame, health: DataFrame) -> DataFrame:
+def rejected_rows(
+    visits: DataFrame,
+    bills: DataFrame,
+    pharmacy: DataFrame,
+    health: DataFrame,
+    kept: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Every feed row the cleaning rejects: ``feed, _seq, reason, raw``.
 
     ``invalid_date`` for an invalid visit, billing or report date;
@@ -169,18 +175,21 @@ def rejected_rows(visits: DataFrame, bills: DataFrame, pharmacy: DataFrame, heal
 
     out = []
     v_date = parse_valid_date("visit_date")
-    v_kept = clean_visit_records(visits).select("_seq")
+    v_kept = kept.get("visit_records", None)
+    v_kept = (v_kept if v_kept is not None else clean_visit_records(visits)).select("_seq")
     out.append(tag(visits.filter(v_date.isNull()), "visit_records", F.lit("invalid_date")))
     out.append(tag(visits.filter(v_date.isNotNull()).join(v_kept, "_seq", "left_anti"), "visit_records", F.lit("duplicate_key")))
 
     distinct_bills = bills.dropDuplicates(["_seq"])
     b_date = parse_valid_date("billing_date")
-    b_kept = clean_billing(bills).select("_seq")
+    b_kept = kept.get("billing_records", None)
+    b_kept = (b_kept if b_kept is not None else clean_billing(bills)).select("_seq")
     out.append(tag(distinct_bills.filter(b_date.isNull()), "billing_records", F.lit("invalid_date")))
     out.append(tag(distinct_bills.filter(b_date.isNotNull()).join(b_kept, "_seq", "left_anti"), "billing_records", F.lit("duplicate_key")))
 
     complete = complete_pharmacy(pharmacy)
-    p_kept = clean_pharmacy(pharmacy).select("_seq")
+    p_kept = kept.get("pharmacy_counts", None)
+    p_kept = (p_kept if p_kept is not None else clean_pharmacy(pharmacy)).select("_seq")
     out.append(tag(pharmacy.join(complete.select("_seq"), "_seq", "left_anti"), "pharmacy_counts", F.lit("incomplete")))
     out.append(tag(complete.join(p_kept, "_seq", "left_anti"), "pharmacy_counts", F.lit("duplicate_key")))
 
@@ -203,12 +212,12 @@ def default_fill_rules() -> dict[str, F.Column]:
 
 def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill each column's nulls with its mean over ``df``, rounded half up to
-    two places. The mean is a scalar subquery, computed once."""
-    fills = {}
-    for c in columns:
-        mean = df.select(F.round(F.avg(c), 2).cast(df.schema[c].dataType)).scalar()
-        fills[c] = F.coalesce(F.col(c), mean)
-    return df.withColumns(fills)
+    two places. All means come from one scalar subquery, computed once."""
+    means = df.select(
+        F.struct(*[F.round(F.avg(c), 2).cast(df.schema[c].dataType).alias(c) for c in columns]).alias("m")
+    ).scalar()
+    bound = df.withColumn("_means", means)
+    return bound.withColumns({c: F.coalesce(F.col(c), F.col("_means").getField(c)) for c in columns}).drop("_means")
 
 
 def impute_rules(df: DataFrame, rules: dict[str, F.Column] | None = None) -> DataFrame:

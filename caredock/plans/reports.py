@@ -32,6 +32,7 @@ from caredock.plans.sql_snippets import (
     f,
     typed_bills_cte,
 )
+from caredock.session import materialize
 from caredock.sources.feeds import Feeds
 
 
@@ -175,10 +176,26 @@ def report_outbreak_visits_numeric_zip(clean_health: DataFrame, clean_visits: Da
 class _Built:
     """Warehouse frames built from raw feeds, each defined once per job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, share_visits: bool = False):
         self.feeds = Feeds(spark, root)
-        self.clean_visits = cleaning.clean_visit_records(self.feeds.visits)
-        self.clean_bills = cleaning.clean_billing(self.feeds.bills)
+        self.share_visits = share_visits
+        self._visits = None
+        self._bills = None
+        self._health = None
+
+    @property
+    def clean_visits(self) -> DataFrame:
+        # When it feeds a fact and dimensions of one report, it is computed once.
+        if self._visits is None:
+            visits = cleaning.clean_visit_records(self.feeds.visits)
+            self._visits = materialize(visits) if self.share_visits else visits
+        return self._visits
+
+    @property
+    def clean_bills(self) -> DataFrame:
+        if self._bills is None:
+            self._bills = cleaning.clean_billing(self.feeds.bills)
+        return self._bills
 
     @property
     def fact_tc(self) -> DataFrame:
@@ -194,7 +211,9 @@ class _Built:
 
     @property
     def clean_health(self) -> DataFrame:
-        return cleaning.clean_health_reports(self.feeds.health)
+        if self._health is None:
+            self._health = cleaning.clean_health_reports(self.feeds.health)
+        return self._health
 
     @property
     def fact_ob(self) -> DataFrame:
@@ -214,22 +233,22 @@ class _Built:
 
 
 def report_treatment_cost_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_treatment_cost(b.fact_tc, b.dim_diag, b.dim_pat)
 
 
 def report_treatment_cost_ci_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_treatment_cost_ci(b.fact_tc, b.dim_diag, b.dim_pat)
 
 
 def report_cost_by_age_band_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_cost_by_age_band(b.fact_tc, b.dim_diag, b.dim_pat)
 
 
 def monthly_treatment_cost_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return monthly_treatment_cost(b.fact_tc, b.dim_diag)
 
 
@@ -249,22 +268,22 @@ def supplier_replenishment_summary_job(spark: SparkSession, root: str) -> DataFr
 
 
 def report_outbreak_visits_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_outbreak_visits(b.fact_ob, b.dim_zip, b.dim_diag)
 
 
 def outbreak_visits_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return outbreak_visits_by_month(b.fact_ob, b.dim_zip, b.dim_diag)
 
 
 def report_outbreak_by_region_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_outbreak_by_region(b.fact_ob, b.dim_zip, b.dim_diag)
 
 
 def report_outbreak_visits_numeric_zip_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root)
+    b = _Built(spark, root, share_visits=True)
     return report_outbreak_visits_numeric_zip(b.clean_health, b.clean_visits)
 
 

@@ -175,7 +175,15 @@ def load_warehouse(
     if problems:
         raise LoadValidationError("; ".join(problems))
     quarantine = cleaning.rejected_rows(
-        feeds["visit_records"], feeds["billing_records"], feeds["pharmacy_counts"], feeds["health_reports"]
+        feeds["visit_records"],
+        feeds["billing_records"],
+        feeds["pharmacy_counts"],
+        feeds["health_reports"],
+        kept={
+            "visit_records": staged["_clean_visits"],
+            "billing_records": staged["_clean_bills"],
+            "pharmacy_counts": staged["_clean_pharmacy"],
+        },
     )
     versions["quarantine"] = store.write_version("quarantine", quarantine)
     _publish_in_order(store, versions, "full", None)

@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/caredock/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a shared checkpoint folder configured, ``df`` is written there by a
+    reliable ``checkpoint()`` and later plans read it back, cutting lineage
+    and avoiding one recomputation per consumer. Without one, the plan is
+    returned unchanged (each consumer recomputes it, with the same result).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

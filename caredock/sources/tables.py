@@ -172,7 +172,7 @@ def write_clustered(
     writer = (
         df.repartitionByRange(n, *[F.col(c) for c in cols])
         .sortWithinPartitions(*cols)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
     )
     for c in bloom_filter_columns if bloom_filter_columns is not None else keys:

@@ -39,7 +39,7 @@ def test_first_and_last_per_key_with_null_key_and_hot_key(spark):
 @given(st.lists(st.integers(min_value=0, max_value=10_000), min_size=1, max_size=60, unique=True), st.integers(1, 9))
 def test_sequential_ids_match_rank(spark, seqs, parts):
     df = spark.createDataFrame([(s, f"n{s}") for s in seqs], "_seq long, name string").repartition(parts)
-    got = {r["name"]: r["id"] for r in assign_sequential_ids(df, "_seq", "id", start=10, rows_per_range=4).collect()}
+    got = {r["name"]: r["id"] for r in assign_sequential_ids(df, "_seq", "id", start=10, range_width=97).collect()}
     want = {f"n{s}": 10 + i + 1 for i, s in enumerate(sorted(seqs))}
     assert got == want
 

@@ -94,11 +94,13 @@ def test_jdbc_write_and_range_read(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     df = spark.createDataFrame([(i, f"n{i}" if i % 3 else None, i % 7) for i in range(100)], "id long, name string, k int")
-    jdbc.write_table(df, url, "t", props, text_type="CLOB", partitions=4)
-    jdbc.write_table(df, url, "t", props, text_type="CLOB", partitions=4)  # replaces, never doubles
+    jdbc.write_table(df.filter("id < 60"), url, "t", props, text_type="CLOB", partitions=4)
+    jdbc.write_table(df.filter("id >= 60"), url, "t", props, text_type="CLOB", partitions=4)  # appends
     back = jdbc.read_query(spark, url, "SELECT id, name, k FROM t", props, "k", partitions=3)
     assert back.rdd.getNumPartitions() == 3
-    assert sorted((r["ID"] if "ID" in r else r[0], r[1]) for r in back.collect()) == sorted((i, f"n{i}" if i % 3 else None) for i in range(100))
+    assert sorted((r[0], r[1]) for r in back.collect()) == sorted((i, f"n{i}" if i % 3 else None) for i in range(100))
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') s", properties=props).collect()
+    assert [r[0] for r in tables] == ["T"]  # no staging table left behind
 
 
 def test_store_publishes_only_finished_versions(spark):
