@@ -168,8 +168,12 @@ def rejected_rows(
     ``incomplete`` for a pharmacy row missing a required field;
     ``duplicate_key`` for a row that passed those tests but is not the kept
     row of its key. Kept rows are found by an anti join on ``_seq``, which is
-    unique, so a hot patient id never skews this join.
+    unique, so a hot patient id never skews this join. ``kept`` may hand in
+    already computed cleaned feeds (keys ``visit_records``,
+    ``billing_records``, ``pharmacy_counts``) instead of recomputing them.
     """
+    kept = kept or {}
+
     def tag(df: DataFrame, feed: str, reason: F.Column) -> DataFrame:
         return df.select(F.lit(feed).alias("feed"), "_seq", reason.alias("reason"), _raw_json(df).alias("raw"))
 
