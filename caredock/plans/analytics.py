@@ -639,3 +639,27 @@ a AS (SELECT *, avg(CAST(dispensed AS DOUBLE)) OVER (PARTITION BY medicine_name
 SELECT medicine_name, count_date, stock_level, dispensed, avg_dispensed_3,
        CASE WHEN stock_level < 2 * avg_dispensed_3 THEN 'REPLENISH' ELSE 'OK' END AS alert_status
 FROM a"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for feed, schema in FEED_SCHEMAS.items():
+        for field in schema.fields:
+            blank = (
+                f"count(*) FILTER (WHERE trim({field.name}) = '')"
+                if field.dataType.typeName() == "string"
+                else "CAST(0 AS BIGINT)"
+            )
+            parts.append(
+                f"SELECT '{feed}' AS feed, '{field.name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {field.name} IS NULL) AS nulls, {blank} AS blanks, "
+                f"(count(*) FILTER (WHERE {field.name} IS NULL) + {blank}) / count(*) AS missing_share FROM {feed}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_NULL_PROFILE_SQL = _null_profile_sql()
+
+DAILY_VISIT_COUNTS_SQL = f"""WITH {visits_fact_cte()}
+SELECT diagnosis_code, visit_date, count(*) AS visits FROM visits_fact
+WHERE diagnosis_code IS NOT NULL GROUP BY ALL"""

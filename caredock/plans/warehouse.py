@@ -450,3 +450,32 @@ def apply_batch(
     """Apply (or re-apply) one daily arrival batch; re-applying changes nothing."""
     store = TableStore(spark, store_root)
     apply_step(store, batch_rows(feeds, batch), f"batch={batch}", snapshot_date)
+
+
+# --- reference SQL ----------------------------------------------------------
+
+def _load_counts_sql() -> str:
+    from caredock.plans import dimensions, facts
+
+    tables = {
+        "dim_patient": dimensions.DIM_PATIENT_SQL,
+        "dim_diagnosis": dimensions.DIM_DIAGNOSIS_SQL,
+        "dim_date": dimensions.DIM_DATE_SQL,
+        "dim_supplier": dimensions.DIM_SUPPLIER_SQL,
+        "dim_medication": CLEAN_PHARMACY_NAMES_SQL,
+        "dim_zip_code": dimensions.DIM_ZIP_CODE_SQL,
+        "fact_treatment_costs": facts.FACT_TREATMENT_COSTS_SQL,
+        "fact_medication_demand": facts.FACT_MEDICATION_DEMAND_SQL,
+        "fact_outbreak": facts.FACT_OUTBREAK_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+CLEAN_PHARMACY_NAMES_SQL = """SELECT DISTINCT medicine_name FROM pharmacy_counts
+WHERE medicine_name IS NOT NULL AND stock_level IS NOT NULL AND supplier_id IS NOT NULL
+  AND dispensed IS NOT NULL AND supplier_name IS NOT NULL"""
+
+# Row counts of the nine tables a load writes, from their reference SQL.
+LOAD_WAREHOUSE_SQL = _load_counts_sql()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from caredock.plans import analytics, cleaning, dimensions, facts, history, reports
+from caredock.plans import analytics, cleaning, dimensions, facts, history, lookups, reports, storage
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -72,6 +72,8 @@ CASES = {
     "repeated_visit_records": (analytics.repeated_visit_records_job, analytics.REPEATED_VISIT_RECORDS_SQL),
     "late_arrival_profile": (analytics.late_arrival_profile_job, analytics.LATE_ARRIVAL_PROFILE_SQL),
     "report_demand_trend": (analytics.report_demand_trend_job, analytics.REPORT_DEMAND_TREND_SQL),
+    "feed_null_profile": (analytics.feed_null_profile_job, analytics.FEED_NULL_PROFILE_SQL),
+    "visits_on_day_sql": (lookups.visits_on_day_sql_job, lookups.VISITS_ON_DAY_REFERENCE_SQL),
     "scd2_patient_addresses": (history.scd2_patient_addresses_job, history.SCD2_PATIENT_ADDRESSES_SQL),
     "visits_with_address_asof": (history.visits_with_address_asof_job, history.VISITS_WITH_ADDRESS_ASOF_SQL),
 }
