@@ -21,7 +21,8 @@ restarts after its last completed batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,26 @@ def row_counts(store: TableStore, names: Iterable[str]) -> DataFrame:
     return store.spark.createDataFrame([(n, int(counts[n])) for n in names], "table_name string, row_count bigint")
 
 
+def _in_parallel(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent Spark writes as concurrent jobs; returns their results.
+
+    The writes share nothing, so submitting them together lets the cluster
+    schedule their tasks side by side instead of one job after another.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _write_versions(store: TableStore, frames: dict[str, DataFrame], conform_names: bool = False) -> dict[str, str]:
+    def task(name: str, df: DataFrame) -> Callable[[], str]:
+        return lambda: store.write_version(name, conform(name, df) if conform_names else df)
+
+    return _in_parallel({name: task(name, df) for name, df in frames.items()})
+
+
 def _publish_in_order(store: TableStore, versions: dict[str, str], step: str, last_batch: int | None) -> None:
     """Publish dimensions (and internal tables) before facts."""
     first = {n: p for n, p in versions.items() if n not in FACTS}
@@ -152,9 +173,7 @@ def load_warehouse(
     cp = cleaning.clean_pharmacy(feeds["pharmacy_counts"])
     health = feeds["health_reports"]
     ch = cleaning.clean_health_reports(health.withColumn("_batch", batch_key("health_reports")), ["_batch"])
-    versions = {}
-    for name, path_df in {"_clean_visits": cv, "_clean_bills": cb, "_clean_pharmacy": cp, "_clean_health": ch}.items():
-        versions[name] = store.write_version(name, path_df)
+    versions = _write_versions(store, {"_clean_visits": cv, "_clean_bills": cb, "_clean_pharmacy": cp, "_clean_health": ch})
     staged = {n: spark.read.parquet(versions[n]) for n in CLEAN_TABLES}
     built = build_tables(
         staged["_clean_visits"],
@@ -163,14 +182,12 @@ def load_warehouse(
         staged["_clean_health"].drop("_batch"),
         snapshot_date,
     )
-    for name in DIMENSIONS:
-        versions[name] = store.write_version(name, conform(name, built[name]))
-    written = {name: spark.read.parquet(versions[name]) for name in DIMENSIONS}
-    facts = dict(built)
-    facts["fact_medication_demand"] = fact_medication_demand(staged["_clean_pharmacy"], written["dim_date"], snapshot_date)
-    for name in FACTS:
-        versions[name] = store.write_version(name, conform(name, facts[name]))
-        written[name] = spark.read.parquet(versions[name])
+    first = {n: built[n] for n in DIMENSIONS + ["fact_treatment_costs", "fact_outbreak"]}
+    versions.update(_write_versions(store, first, conform_names=True))
+    written = {name: spark.read.parquet(versions[name]) for name in first}
+    demand = fact_medication_demand(staged["_clean_pharmacy"], written["dim_date"], snapshot_date)
+    versions["fact_medication_demand"] = store.write_version("fact_medication_demand", conform("fact_medication_demand", demand))
+    written["fact_medication_demand"] = spark.read.parquet(versions["fact_medication_demand"])
     problems = validate(written)
     if problems:
         raise LoadValidationError("; ".join(problems))
@@ -249,8 +266,11 @@ def prepare_step(
 ) -> StepResult:
     """Stage a step's rows and write its new table versions, unpublished."""
     spark = store.spark
-    for feed, rows in new_rows.items():
-        stage_batches(rows.withColumn("_batch", batch_key(feed)), f"{store.root}/_staged/{feed}", "_batch")
+    def stage(feed: str, rows: DataFrame) -> Callable[[], str]:
+        path = f"{store.root}/_staged/{feed}"
+        return lambda: stage_batches(rows.withColumn("_batch", batch_key(feed)), path, "_batch") or path
+
+    _in_parallel({feed: stage(feed, rows) for feed, rows in new_rows.items()})
     empty = _empty_clean(spark)
     old = {n: _current_or(store, n, empty[n]) for n in CLEAN_TABLES}
 
@@ -268,7 +288,7 @@ def prepare_step(
     kept_health = old["_clean_health"].join(batches, "_batch", "left_anti").select(*old["_clean_health"].columns)
     merged["_clean_health"] = kept_health.unionByName(new_health)
 
-    versions = {n: store.write_version(n, df) for n, df in merged.items()}
+    versions = _write_versions(store, merged)
     new = {n: spark.read.parquet(p) for n, p in versions.items()}
 
     changed_visits = _changed(old["_clean_visits"], new["_clean_visits"])
@@ -344,12 +364,10 @@ def prepare_step(
     # Small tables rebuilt whole from the cleaned feeds.
     tables["dim_date"] = full["dim_date"]
     tables["dim_supplier"] = full["dim_supplier"]
-    for name in DIMENSIONS:
-        versions[name] = store.write_version(name, conform(name, tables[name]))
+    versions.update(_write_versions(store, tables, conform_names=True))
     written_dates = spark.read.parquet(versions["dim_date"])
-    tables["fact_medication_demand"] = fact_medication_demand(cp, written_dates, snapshot_date)
-    for name in FACTS:
-        versions[name] = store.write_version(name, conform(name, tables[name]))
+    demand = fact_medication_demand(cp, written_dates, snapshot_date)
+    versions["fact_medication_demand"] = store.write_version("fact_medication_demand", conform("fact_medication_demand", demand))
     for df in (touched_patients, touched_codes, touched_zips, touched_dates):
         df.unpersist()
     last = None
