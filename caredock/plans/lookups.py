@@ -19,9 +19,18 @@ WHERE diagnosis_code = :diagnosis
 """
 
 
+def sql_query(spark: SparkSession, text: str, params: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames with named parameters bound as values.
+
+    ``{name}`` in the text refers to the DataFrame passed as ``name``;
+    ``:param`` markers take their values from ``params``.
+    """
+    return spark.sql(text, args=params or {}, **frames)
+
+
 def visits_on_day(spark: SparkSession, fact_visits: DataFrame, diagnosis: str, day: dt.date) -> DataFrame:
     """Visits with one diagnosis code (byte for byte) on one day."""
-    return spark.sql(VISITS_ON_DAY_SQL, args={"diagnosis": diagnosis, "day": day}, visits=fact_visits)
+    return sql_query(spark, VISITS_ON_DAY_SQL, {"diagnosis": diagnosis, "day": day}, visits=fact_visits)
 
 
 def visits_on_day_sql_job(
