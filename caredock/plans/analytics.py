@@ -519,7 +519,7 @@ def report_demand_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return report_demand_trend(Feeds(spark, root).pharmacy)
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 MONTHLY_VISIT_TREND_SQL = f"""WITH {visits_fact_cte()}
 SELECT diagnosis_code, {f(YEAR_MONTH, 'visit_date')} AS year_month, count(*) AS visits,

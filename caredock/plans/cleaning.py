@@ -307,7 +307,7 @@ def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return check_foreign_keys(feeds.bills, feeds.visits)
 
 
-# --- reference SQL (DuckDB, over the raw feeds) -----------------------------
+# --- expected-result SQL (DuckDB, over the raw feeds) -----------------------------
 
 CLEAN_VISIT_RECORDS_SQL = f"WITH {clean_visits_cte()} SELECT * FROM clean_visits"
 CLEAN_BILLING_SQL = f"WITH {typed_bills_cte()}, {clean_bills_cte()} SELECT * FROM clean_bills"

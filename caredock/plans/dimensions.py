@@ -176,7 +176,7 @@ def assign_medication_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_medications(current, cleaning.clean_pharmacy(batch))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 DIM_PATIENT_SQL = f"WITH {clean_visits_cte()} SELECT patient_id, name, age, gender FROM clean_visits WHERE patient_id IS NOT NULL"
 # arg_max skips rows whose value is null, so the description is taken by a join instead.

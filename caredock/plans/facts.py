@@ -168,7 +168,7 @@ def fact_billing_job(spark: SparkSession, root: str) -> DataFrame:
     return fact_billing(feeds.bills, dim_patient(cleaning.clean_visit_records(feeds.visits)))
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 FACT_TREATMENT_COSTS_SQL = f"""WITH {clean_visits_cte()}, {typed_bills_cte()}, {clean_bills_cte()}
 SELECT b.patient_id, v.diagnosis AS diagnosis_code, {f(DATE_ID, 'v.visit_date')} AS date_id,

@@ -287,7 +287,7 @@ def report_outbreak_visits_numeric_zip_job(spark: SparkSession, root: str) -> Da
     return report_outbreak_visits_numeric_zip(b.clean_health, b.clean_visits)
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 _TC_BASE = f"""WITH {clean_visits_cte()}, {typed_bills_cte()}, {clean_bills_cte()},
 fact AS (SELECT b.patient_id, v.diagnosis AS diagnosis_code, v.visit_date, b.procedure_cost, b.medication_cost,

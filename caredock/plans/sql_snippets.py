@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments used to build the reference SQL constants."""
+"""Shared DuckDB SQL fragments for the expected-result SQL constants."""
 
 # A valid feed date: trimmed ISO day with an optional time, naming a real day.
 VALID_DATE = (

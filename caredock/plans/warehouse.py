@@ -470,7 +470,7 @@ def apply_batch(
     apply_step(store, batch_rows(feeds, batch), f"batch={batch}", snapshot_date)
 
 
-# --- reference SQL ----------------------------------------------------------
+# --- expected-result SQL ----------------------------------------------------------
 
 def _load_counts_sql() -> str:
     from caredock.plans import dimensions, facts
@@ -495,5 +495,5 @@ CLEAN_PHARMACY_NAMES_SQL = """SELECT DISTINCT medicine_name FROM pharmacy_counts
 WHERE medicine_name IS NOT NULL AND stock_level IS NOT NULL AND supplier_id IS NOT NULL
   AND dispensed IS NOT NULL AND supplier_name IS NOT NULL"""
 
-# Row counts of the nine tables a load writes, from their reference SQL.
+# Row counts of the nine tables a load writes, from their expected-result SQL.
 LOAD_WAREHOUSE_SQL = _load_counts_sql()

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same feeds."""
+"""Each job against its expected-result SQL, run by DuckDB over the same feeds."""
 
 import os
 
@@ -81,7 +81,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert_same(job(spark, root), duck(root), sql)

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, against brute-force or exact versions."""
+"""Queries without expected-result SQL, against brute-force or exact versions."""
 
 import os
 
