@@ -123,7 +123,7 @@ def row_counts(store: TableStore, names: Iterable[str]) -> DataFrame:
     return store.spark.createDataFrame([(n, int(counts[n])) for n in names], "table_name string, row_count bigint")
 
 
-def _in_parallel(tasks: dict[str, Callable[[], str]]) -> dict[str, str]:
+def _in_parallel(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark writes as concurrent jobs; returns their results.
 
     The writes share nothing, so submitting them together lets the cluster
@@ -188,9 +188,6 @@ def load_warehouse(
     demand = fact_medication_demand(staged["_clean_pharmacy"], written["dim_date"], snapshot_date)
     versions["fact_medication_demand"] = store.write_version("fact_medication_demand", conform("fact_medication_demand", demand))
     written["fact_medication_demand"] = spark.read.parquet(versions["fact_medication_demand"])
-    problems = validate(written)
-    if problems:
-        raise LoadValidationError("; ".join(problems))
     quarantine = cleaning.rejected_rows(
         feeds["visit_records"],
         feeds["billing_records"],
@@ -202,7 +199,13 @@ def load_warehouse(
             "pharmacy_counts": staged["_clean_pharmacy"],
         },
     )
-    versions["quarantine"] = store.write_version("quarantine", quarantine)
+    # The quarantine is written (unpublished) while the tables are validated.
+    results = _in_parallel(
+        {"problems": lambda: validate(written), "quarantine": lambda: store.write_version("quarantine", quarantine)}
+    )
+    if results["problems"]:
+        raise LoadValidationError("; ".join(results["problems"]))
+    versions["quarantine"] = results["quarantine"]
     _publish_in_order(store, versions, "full", None)
     return row_counts(store, DIMENSIONS + FACTS)
 
