@@ -19,13 +19,15 @@ def _ddl_columns(name: str) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in WAREHOUSE[name].schema.fields)
 
 
-def create_warehouse(spark: SparkSession, database: str, store: TableStore) -> list[str]:
+def create_warehouse(spark: SparkSession, database: str, store: TableStore, location: str | None = None) -> list[str]:
     """Create the database and one typed table per published warehouse table.
 
-    Tables not yet published are left out; :func:`refresh_warehouse` adds
-    and repoints them later. Returns the tables created or repointed.
+    ``location`` is the database folder (the session's warehouse folder by
+    default). Tables not yet published are left out; :func:`refresh_warehouse`
+    adds and repoints them later. Returns the tables created or repointed.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     return refresh_warehouse(spark, database, store)
 
 

@@ -16,7 +16,7 @@ def test_catalog_follows_published_versions(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     warehouse.load_warehouse(spark, {n: feeds[n] for n in warehouse.LOAD_FEEDS}, root)
     store = TableStore(spark, root)
-    made = create_warehouse(spark, "wh_test", store)
+    made = create_warehouse(spark, "wh_test", store, location=f"{root}/_catalog")
     assert set(made) == {"dim_patient", "dim_diagnosis", "dim_date", "dim_supplier", "dim_medication",
                          "dim_zip_code", "fact_treatment_costs", "fact_medication_demand", "fact_outbreak"}
     assert spark.table("wh_test.fact_outbreak").count() == 7
