@@ -167,7 +167,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     rest = lambda d: F.concat(F.concat_ws("", d["out"]), F.substring("text", d["at"] + 1, F.length("text")))
     clean = F.when(F.col("_marks").isNull(), F.col("text")).otherwise(F.aggregate("_marks", start, step, rest))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return keyed.join(marks, "_key", "left").withColumn("text", clean).select(*docs.columns)
+    return keyed.join(marks.hint("merge"), "_key", "left").withColumn("text", clean).select(*docs.columns)
 
 
 def disclosures_job(spark: SparkSession, root: str) -> DataFrame:

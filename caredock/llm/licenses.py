@@ -83,7 +83,7 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> Data
     """``doc_id, digest, license, notices``: the licence that the whole text is, and those its lines name."""
     spark = docs.sparkSession
     table = spark.createDataFrame(known, "license string, text string")
-    table = table.select("license", digest(F.col("text")).alias("digest")).dropDuplicates(["digest"])
+    table = stored(table.select("license", digest(F.col("text")).alias("digest")).dropDuplicates(["digest"]), "known-licenses")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("(?i)licen[cs]e|copying|permission"))
     digests = docs.select("doc_id", digest(F.col("text")).alias("digest"), F.array_distinct(F.transform(lines, digest)).alias("lines"))
     units = stored(digests.withColumn("_row", F.monotonically_increasing_id()), "digests")

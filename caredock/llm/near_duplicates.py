@@ -162,7 +162,7 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
 
 def verified_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """``id, root`` links found inside the groups, on the full sets of the documents' whole texts."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(groups, "id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(groups.hint("merge"), "id")  # grows with the corpus
     sizes = groups.join(docs.select(F.col("doc_id").alias("id"), F.length("text").alias("size")), "id").groupBy("family").agg(
         F.ceil(F.sum("size") * 2 / GROUP_BYTES).cast("int").alias("blocks"), F.count("*").alias("n")
     )
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that repeat another, columns unchanged."""
     dropped = stored(near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct(), "repeats")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -156,7 +156,7 @@ def repeated_ranges(keyed: DataFrame, length: int, index_pieces: int) -> DataFra
     edge_type = pa.schema([(c, pa.int64()) for c in names] + [("bytes", pa.binary())])
     texts = keyed.select("_key", "text")
     edge_texts = stored(
-        texts.join(wanted, "_key").mapInArrow(fetch, ", ".join(f"{c} long" for c in names) + ", bytes binary"), "edge-pieces"
+        texts.join(wanted.hint("merge"), "_key").mapInArrow(fetch, ", ".join(f"{c} long" for c in names) + ", bytes binary"), "edge-pieces"
     )
 
     def index(rows: pa.Table) -> pa.Table:
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, index_pieces: int = 2000)
             columns = [pa.array(list(c), t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(ranges, "_key", "left").select("doc_id", "text", "ranges")
+    joined = keyed.join(ranges.hint("merge"), "_key", "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

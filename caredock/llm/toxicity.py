@@ -155,15 +155,16 @@ def fit_linear(features: np.ndarray, target: np.ndarray, steps: int = 600, ridge
     return w[:-1].astype(np.float64), float(w[-1])
 
 
-def train(labelled: DataFrame, per_class: int = 2500) -> tuple[Patterns, np.ndarray, float] | None:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> tuple[Patterns, np.ndarray, float] | None:
     """Patterns, weights and bias from about ``per_class`` labelled texts of each class, chosen by hash."""
-    rates = {r["toxic"]: per_class / r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    rates = {r["toxic"]: per_class / r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not rates.get(1):
         return None
     rate = F.when(F.col("toxic") == 1, rates[1]).otherwise(rates.get(0, 1.0))
-    sample = stored(
-        labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000)) < rate * 1_000_000), "toxicity-sample"
+    chosen = stored(
+        labels.where(F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1_000_000)) < rate * 1_000_000), "toxicity-labels"
     )
+    sample = stored(docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
     codes = mine_patterns(sample)
     if not len(codes):
         return None
@@ -213,7 +214,7 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Score and prediction of every document, learned from labelled documents that aren't held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    labelled = docs.where("text IS NOT NULL").join(labels.select("doc_id", F.col("toxic").cast("int")), "doc_id")
-    return score_texts(docs, train(labelled)).select(
+    model = train(docs, labels.select("doc_id", F.col("toxic").cast("int")))
+    return score_texts(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
