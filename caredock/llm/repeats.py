@@ -35,6 +35,7 @@ from caredock.llm.bytes import span_hashes, text_slices
 from caredock.llm.tables import read_table, stored
 
 ANCHOR = 32
+GROUP = 16  # windows compared together where an anchor has too many pieces
 INDEX_BYTES = 1 << 20  # of pieces in one index
 
 
@@ -119,6 +120,70 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("_key"))
 
 
+def window_groups(text: bytes, anchor: int, length: int) -> list[tuple[int, int, bytes]]:
+    """Windows by sixteens: first and last start, and the string that all sixteen would share.
+
+    Groups are counted from the anchor, so equal windows of different pieces fall in equal groups.
+    """
+    data = np.frombuffer(text, np.uint8)
+    at = np.arange(len(data) - ANCHOR + 1)
+    middle = int(np.argmax(span_hashes(data, at, at + ANCHOR).view(np.int64) == anchor))
+    out, last = [], len(text) - length
+    for group in range((middle - last) // GROUP, middle // GROUP + 1):
+        latest = middle - group * GROUP
+        low, high = max(0, latest - GROUP + 1), min(last, latest)
+        if low <= high:
+            out.append((low, high, text[latest : latest - GROUP + 1 + length]))
+    return out
+
+
+def _digest(*parts: bytes) -> bytes:
+    return hashlib.blake2b(b"".join(parts), digest_size=16).digest()
+
+
+def repeats_by_digest(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated ranges of pieces too many for one index, by counts of digests.
+
+    Groups of sixteen windows are compared first. A group whose shared string is
+    unique holds no repeat, and one whose whole text is repeated is a repeat;
+    only the rest, one group at each passage edge, is compared window by window.
+    """
+
+    def to_groups(batches):
+        for b in batches:
+            rows = []
+            for key, anchor, first, text, n in zip(*(b.column(c).to_pylist() for c in ("_key", "anchor", "first", "bytes", "n"))):
+                for low, high, core in window_groups(text, anchor, length):
+                    part = text[low : high + length]
+                    rows.append((key, first + low, first + high + length, n, _digest(core), _digest(core, b"|", part), part))
+            if rows:
+                columns = [pa.array(c) for c in zip(*rows)]
+                yield pa.RecordBatch.from_arrays(columns, ["_key", "start", "end", "n", "core", "whole", "part"])
+
+    def to_windows(batches):
+        for b in batches:
+            for key, start, part, n in zip(*(b.column(c).to_pylist() for c in ("_key", "start", "part", "n"))):
+                digests = [_digest(part[i : i + length]) for i in range(len(part) - length + 1)]
+                at = start + np.arange(len(digests))
+                columns = [np.full(len(at), key), at, digests, np.full(len(at), n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_key", "start", "digest", "n"])
+
+    groups = stored(
+        pieces.mapInArrow(to_groups, "_key long, start long, end long, n long, core binary, whole binary, part binary"), "window-groups"
+    )
+    texts = stored(
+        groups.groupBy("core", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("_key", "start", "part")).alias("one")), "group-texts"
+    )
+    repeated = groups.join(texts.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("_key", "start", "end")
+    differing = texts.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    windows = (
+        texts.join(differing, "core", "left_semi").select("n", "one.*").mapInArrow(to_windows, "_key long, start long, digest binary, n long")
+    )
+    twice = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
+    single = windows.join(twice, "digest", "left_semi").select("_key", "start", (F.col("start") + length).alias("end"))
+    return repeated.union(single)
+
+
 def repeated_ranges(keyed: DataFrame, length: int, index_pieces: int) -> DataFrame:
     """``_key, start, end``: byte ranges to remove."""
 
@@ -172,20 +237,8 @@ def repeated_ranges(keyed: DataFrame, length: int, index_pieces: int) -> DataFra
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(total // INDEX_BYTES + 1))
     indexed = few.groupBy(bucket.alias("bucket")).applyInArrow(index, "_key long, start long, end long")
 
-    def digest(batches):
-        for b in batches:
-            for key, first, text, n in zip(*(b.column(c).to_pylist() for c in ("_key", "first", "bytes", "n"))):
-                digests = [hashlib.blake2b(text[i : i + length], digest_size=16).digest() for i in range(len(text) - length + 1)]
-                start = np.arange(first, first + len(digests))
-                columns = [np.full(len(start), key), start, digests, np.full(len(start), n)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_key", "start", "digest", "n"])
-
-    windows = edge_texts.where(F.col("kinds") > index_pieces).mapInArrow(digest, "_key long, start long, digest binary, n long")
-    twice = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
-    counted = windows.select("_key", "start", "digest").join(twice, "digest", "left_semi").select(
-        "_key", "start", (F.col("start") + length).alias("end")
-    )
-    return whole.union(indexed).union(counted)
+    many = edge_texts.where(F.col("kinds") > index_pieces)
+    return whole.union(indexed).union(repeats_by_digest(many, length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, index_pieces: int = 2000) -> DataFrame:
