@@ -120,7 +120,8 @@ def label_model(votes: np.ndarray, silent: float = 0.02, rounds: int = 10) -> np
         correlation[correlation < 0.3] = 0  # chance alone makes many small ones
         np.fill_diagonal(correlation, 1)
         evidence = (votes * np.log(hit / false) / np.maximum(votes @ correlation, 1)).sum(axis=1)
-        posterior = 1 / (1 + np.exp(-np.clip(evidence + np.log(silent / (1 - silent)), -30, 30)))
+        spoken = 1 / (1 + np.exp(-np.clip(evidence + np.log(yes / no), -30, 30)))
+        posterior = np.where(votes.any(axis=1), spoken, silent)
     return posterior
 
 
