@@ -60,7 +60,8 @@ def year_month(c: Column | str) -> Column:
 
 def date_from_id(c: Column | str) -> Column:
     """Inverse of :func:`date_id`."""
-    return F.to_date(_col(c).cast("string"), "yyyyMMdd")
+    n = _col(c)
+    return F.make_date((n / 10000).cast("int"), (n / 100).cast("int") % 100, n % 100)
 
 
 def weekday_name(c: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,15 +40,23 @@ def age_band(age: Column | str) -> Column:
 
 
 def fold_case_accents(c: Column | str) -> Column:
-    """Upper-case text with Latin diacritics removed.
+    """Upper-case text without diacritics.
 
     This is the grouping key a case- and accent-insensitive collation would
-    use; surrounding spaces are kept. It stays a built-in expression
-    (``translate`` then ``upper``), so it runs inside whole-stage codegen.
+    use; surrounding spaces are kept. Accents written as separate marks are
+    removed, composed letters become their base letter. It stays a built-in
+    expression, so it runs inside whole-stage codegen.
     """
-    return F.upper(F.translate(_col(c), ACCENTED, UNACCENTED))
+    return F.upper(F.translate(F.regexp_replace(_col(c), r"\p{M}+", ""), ACCENTED, UNACCENTED))
+
+
+def _letters_with_marks() -> tuple[str, str]:
+    """Every letter that Unicode composes from a base letter and marks, and its base letter."""
+    pairs = [(ch, unicodedata.normalize("NFD", ch)) for ch in map(chr, range(0xC0, 0x2000))]
+    composed = [(ch, d[0]) for ch, d in pairs if len(d) > 1 and all(unicodedata.combining(m) for m in d[1:])]
+    # letters with a stroke, which Unicode doesn't decompose
+    composed += zip("ØøĐđŁłĦħŦŧ", "OoDdLlHhTt")
+    return "".join(a for a, _ in composed), "".join(b for _, b in composed)
 
 
-# Latin letters with diacritics, and below them, position by position, their base letters.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿŠšŽžČčĆćĐđŁłŃńŚśŹźŻżĘęĄąŘřŤťĎďŇňŮů"
-UNACCENTED = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyySsZzCcCcDdLlNnSsZzZzEeAaRrTtDdNnUu"
+ACCENTED, UNACCENTED = _letters_with_marks()

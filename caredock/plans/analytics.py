@@ -14,8 +14,8 @@ from caredock.functions import alert_status, date_id, parse_valid_date, weekday_
 from caredock.functions.dates import date_from_id
 from caredock.operators import first_per_key, last_per_key
 from caredock.plans import cleaning
-from caredock.plans.dimensions import dim_patient
-from caredock.plans.facts import fact_billing, fact_patient_visits
+from caredock.plans.cleaning import type_bills
+from caredock.plans.facts import fact_patient_visits
 from caredock.schemas import FEED_SCHEMAS
 from caredock.plans.sql_snippets import (
     DATE_ID,
@@ -94,16 +94,22 @@ def monthly_billing_totals(bills: DataFrame) -> DataFrame:
     )
 
 
-def patient_cost_totals(fact_bills: DataFrame) -> DataFrame:
-    """Bills, cost totals and billing span per known patient."""
-    day = date_from_id("date_id")
-    return fact_bills.groupBy("patient_id").agg(
+def patient_cost_totals(bills: DataFrame, patients: DataFrame) -> DataFrame:
+    """Bills, cost totals and billing span per known patient.
+
+    Bills are totalled before unknown patients are dropped, so a patient with
+    a large share of the bills reaches the shuffle as one row per task.
+    """
+    day = F.col("billing_date")
+    dated = type_bills(bills).filter(day.isNotNull() & F.col("patient_id").isNotNull())
+    totals = dated.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("bills"),
         F.sum("procedure_cost").cast("decimal(20,2)").alias("procedure_total"),
         F.sum("medication_cost").cast("decimal(20,2)").alias("medication_total"),
         F.min(day).alias("first_billing"),
         F.max(day).alias("last_billing"),
     )
+    return totals.join(patients.select("patient_id"), "patient_id", "left_semi")
 
 
 def approx_cost_quantiles_by_diagnosis(
@@ -111,6 +117,9 @@ def approx_cost_quantiles_by_diagnosis(
 ) -> DataFrame:
     """Exact bill counts and approximate median and 90th percentile of cost.
 
+    The inner join alone keeps the bills of known patients, so Spark can split
+    the partition of a patient with very many bills.
+
     ``percentile_approx`` keeps a bounded summary per group; its rank error
     is at most 1/accuracy of the group size.
     """
@@ -454,26 +463,20 @@ def monthly_billing_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_billing_totals(Feeds(spark, root).bills)
 
 
-def _fact_bills(feeds: Feeds, clean_visits: DataFrame) -> DataFrame:
-    return fact_billing(feeds.bills, dim_patient(clean_visits))
-
-
 def patient_cost_totals_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
-    return patient_cost_totals(_fact_bills(feeds, cleaning.clean_visit_records(feeds.visits)))
+    return patient_cost_totals(feeds.bills, cleaning.known_patients(feeds.visits))
 
 
 def approx_cost_quantiles_by_diagnosis_job(spark: SparkSession, root: str) -> DataFrame:
-    from caredock.session import materialize
-
     feeds = Feeds(spark, root)
-    clean_visits = materialize(cleaning.clean_visit_records(feeds.visits))
-    return approx_cost_quantiles_by_diagnosis(_fact_bills(feeds, clean_visits), clean_visits)
+    dated = type_bills(feeds.bills).filter(F.col("billing_date").isNotNull())
+    return approx_cost_quantiles_by_diagnosis(dated, cleaning.clean_visit_records(feeds.visits, ["diagnosis"]))
 
 
 def visit_billing_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
-    return visit_billing_reconciliation(cleaning.clean_visit_records(feeds.visits), cleaning.clean_billing(feeds.bills))
+    return visit_billing_reconciliation(cleaning.clean_visit_records(feeds.visits, ["diagnosis"]), cleaning.clean_billing(feeds.bills))
 
 
 def region_daily_cases_job(spark: SparkSession, root: str) -> DataFrame:

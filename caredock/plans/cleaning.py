@@ -42,10 +42,21 @@ def valid_visits(visits: DataFrame) -> DataFrame:
     return visits.withColumn("visit_date", parse_valid_date("visit_date")).filter(F.col("visit_date").isNotNull())
 
 
-def clean_visit_records(visits: DataFrame) -> DataFrame:
-    """The first valid visit record per patient (null ids are one key)."""
-    cols = ["_seq", "patient_id", "name", "age", "gender", "diagnosis", "diagnosis_description", "visit_date"]
-    return first_per_key(valid_visits(visits).select(*cols), ["patient_id"])
+VISIT_DETAILS = ["name", "age", "gender", "diagnosis", "diagnosis_description"]
+
+
+def clean_visit_records(visits: DataFrame, details: list[str] = VISIT_DETAILS) -> DataFrame:
+    """The first valid visit record per patient (null ids are one key).
+
+    ``details`` names the columns the caller needs besides ``_seq``,
+    ``patient_id`` and ``visit_date``. Only these are read, sorted and shuffled.
+    """
+    return first_per_key(valid_visits(visits).select("_seq", "patient_id", *details, "visit_date"), ["patient_id"])
+
+
+def known_patients(visits: DataFrame) -> DataFrame:
+    """The ids that the patient dimension holds: those with a valid visit."""
+    return valid_visits(visits).filter(F.col("patient_id").isNotNull()).select("patient_id").distinct()
 
 
 def standardize_visit_dates(visits: DataFrame) -> DataFrame:
@@ -180,7 +191,7 @@ def rejected_rows(
     out = []
     v_date = parse_valid_date("visit_date")
     v_kept = kept.get("visit_records", None)
-    v_kept = (v_kept if v_kept is not None else clean_visit_records(visits)).select("_seq")
+    v_kept = (v_kept if v_kept is not None else clean_visit_records(visits, [])).select("_seq")
     out.append(tag(visits.filter(v_date.isNull()), "visit_records", F.lit("invalid_date")))
     out.append(tag(visits.filter(v_date.isNotNull()).join(v_kept, "_seq", "left_anti"), "visit_records", F.lit("duplicate_key")))
 
@@ -216,10 +227,18 @@ def default_fill_rules() -> dict[str, F.Column]:
 
 def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill each column's nulls with its mean over ``df``, rounded half up to
-    two places. All means come from one scalar subquery, computed once."""
-    means = df.select(
-        F.struct(*[F.round(F.avg(c), 2).cast(df.schema[c].dataType).alias(c) for c in columns]).alias("m")
-    ).scalar()
+    two places. All means come from one scalar subquery, computed once.
+
+    A decimal average is itself rounded to six places, so the mean is taken in
+    whole cents from the sum and the count, and rounded once.
+    """
+
+    def mean(c: str) -> F.Column:
+        cents, n = F.sum(F.col(c) * 100).cast("decimal(38,0)"), F.count(c)
+        half_up = F.call_function("div", 2 * F.abs(cents) + n, F.nullif(2 * n, F.lit(0)))
+        return (F.signum(cents).cast("int") * half_up / F.lit(100).cast("decimal(3,0)")).cast(df.schema[c].dataType)
+
+    means = df.select(F.struct(*[mean(c).alias(c) for c in columns]).alias("m")).scalar()
     bound = df.withColumn("_means", means)
     return bound.withColumns({c: F.coalesce(F.col(c), F.col("_means").getField(c)) for c in columns}).drop("_means")
 

@@ -102,7 +102,7 @@ def dim_zip_code(clean_health: DataFrame) -> DataFrame:
 
 def merge_patients(target: DataFrame, batch_visits: DataFrame) -> DataFrame:
     """Upsert a batch of raw visit records (cleaned alone) into ``dim_patient``."""
-    batch = dim_patient(cleaning.clean_visit_records(batch_visits))
+    batch = dim_patient(cleaning.clean_visit_records(batch_visits, ["name", "age", "gender"]))
     return upsert_last_wins(target, batch, ["patient_id"])
 
 
@@ -125,17 +125,17 @@ def merge_medications(existing: DataFrame, batch_clean_pharm: DataFrame) -> Data
 # --- jobs -------------------------------------------------------------------
 
 def dim_patient_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_patient(cleaning.clean_visit_records(Feeds(spark, root).visits))
+    return dim_patient(cleaning.clean_visit_records(Feeds(spark, root).visits, ["name", "age", "gender"]))
 
 
 def dim_diagnosis_job(spark: SparkSession, root: str) -> DataFrame:
-    return dim_diagnosis(cleaning.clean_visit_records(Feeds(spark, root).visits))
+    return dim_diagnosis(cleaning.clean_visit_records(Feeds(spark, root).visits, ["diagnosis", "diagnosis_description"]))
 
 
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     return dim_date_from_clean(
-        cleaning.clean_visit_records(feeds.visits),
+        cleaning.clean_visit_records(feeds.visits, []),
         cleaning.clean_billing(feeds.bills),
         cleaning.clean_health_reports(feeds.health),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredock.functions import date_id, parse_valid_date
+from caredock.functions.dates import date_from_id
 from caredock.plans import cleaning
 from caredock.plans.dimensions import dim_date_from_clean
 from caredock.plans.sql_snippets import (
@@ -129,7 +130,7 @@ def billing_dates(bills: DataFrame, dim_patients: DataFrame) -> DataFrame:
         fact_billing(bills, dim_patients)
         .select("date_id")
         .distinct()
-        .select(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("full_date"))
+        .select(date_from_id("date_id").alias("full_date"))
     )
 
 
@@ -137,7 +138,7 @@ def billing_dates(bills: DataFrame, dim_patients: DataFrame) -> DataFrame:
 
 def fact_treatment_costs_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
-    return fact_treatment_costs(cleaning.clean_billing(feeds.bills), cleaning.clean_visit_records(feeds.visits))
+    return fact_treatment_costs(cleaning.clean_billing(feeds.bills), cleaning.clean_visit_records(feeds.visits, ["diagnosis"]))
 
 
 def fact_medication_demand_job(
@@ -145,7 +146,7 @@ def fact_medication_demand_job(
 ) -> DataFrame:
     feeds = Feeds(spark, root)
     dates = dim_date_from_clean(
-        cleaning.clean_visit_records(feeds.visits),
+        cleaning.clean_visit_records(feeds.visits, []),
         cleaning.clean_billing(feeds.bills),
         cleaning.clean_health_reports(feeds.health),
     )
@@ -154,7 +155,7 @@ def fact_medication_demand_job(
 
 def fact_outbreak_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
-    return fact_outbreak(cleaning.clean_health_reports(feeds.health), cleaning.clean_visit_records(feeds.visits))
+    return fact_outbreak(cleaning.clean_health_reports(feeds.health), cleaning.clean_visit_records(feeds.visits, ["diagnosis"]))
 
 
 def fact_patient_visits_job(spark: SparkSession, root: str) -> DataFrame:
@@ -162,10 +163,8 @@ def fact_patient_visits_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_billing_job(spark: SparkSession, root: str) -> DataFrame:
-    from caredock.plans.dimensions import dim_patient
-
     feeds = Feeds(spark, root)
-    return fact_billing(feeds.bills, dim_patient(cleaning.clean_visit_records(feeds.visits)))
+    return fact_billing(feeds.bills, cleaning.known_patients(feeds.visits))
 
 
 # --- expected-result SQL ----------------------------------------------------------

@@ -1,13 +1,11 @@
 """Next month's dispensed units per medicine, from its monthly count history.
 
 Method: each medicine's counts are reduced to one per month (the last
-received count of a month). Entry errors (dispensed above a plausibility
-cap) are left out of the fit but still counted. Over the most recent
-``window`` months a least-squares line of dispensed units against the month
-index is fitted with the built-in ``regr_slope``/``regr_intercept``
-aggregates and evaluated at the next month; with fewer than three usable
-months the forecast is their mean. Forecasts are floored at zero. Everything
-is a grouped aggregation: no Python runs per row or per group.
+received count of a month). The trend is the median of the changes from month
+to month; every count is moved along it to the next month, and the forecast is
+the median of these. All months count, and an entry error barely moves a
+median, so none is cut out. One month alone is its own forecast. Forecasts are
+floored at zero. Groups are bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -19,10 +17,6 @@ from caredock.functions import parse_valid_date
 from caredock.operators import last_per_key
 from caredock.sources.feeds import Feeds
 
-MAX_PLAUSIBLE_DISPENSED = 10_000_000
-TREND_WINDOW_MONTHS = 12
-MIN_TREND_MONTHS = 3
-
 
 def monthly_dispensed(pharmacy: DataFrame) -> DataFrame:
     """One dispensed figure per medicine and count month (the last received)."""
@@ -36,42 +30,32 @@ def monthly_dispensed(pharmacy: DataFrame) -> DataFrame:
     return last_per_key(rows, ["medicine_name", "month_index"])
 
 
-def forecast_medication_demand(
-    pharmacy: DataFrame,
-    window: int = TREND_WINDOW_MONTHS,
-    cap: int = MAX_PLAUSIBLE_DISPENSED,
-) -> DataFrame:
-    """Per medicine: months observed, last month's figure and next month's forecast."""
-    monthly = monthly_dispensed(pharmacy)
-    last_month = Window.partitionBy("medicine_name")
-    recent = monthly.withColumn("_last", F.max("month_index").over(last_month)).filter(
-        F.col("month_index") > F.col("_last") - window
+def forecast_medication_demand(pharmacy: DataFrame) -> DataFrame:
+    """Per medicine: months counted, last month's figure and next month's forecast."""
+    history = Window.partitionBy("medicine_name").orderBy("month_index")  # one row per month
+    change = (F.col("dispensed").cast("double") - F.lag("dispensed").over(history)) / (
+        F.col("month_index") - F.lag("month_index").over(history)
     )
-    usable = F.col("dispensed") <= cap
-    x = F.when(usable, F.col("month_index").cast("double"))
-    y = F.when(usable, F.col("dispensed").cast("double"))
-    fitted = recent.groupBy("medicine_name").agg(
+    monthly = monthly_dispensed(pharmacy).withColumn("change", change)
+    trends = monthly.groupBy("medicine_name").agg(
         F.max("month_index").alias("last_index"),
-        F.count(F.lit(1)).alias("months_used"),
-        F.count(y).alias("usable_months"),
+        F.count(F.lit(1)).alias("months"),
         F.max_by("dispensed", "month_index").alias("last_dispensed"),
-        F.avg(y).alias("mean_dispensed"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
+        F.coalesce(F.median("change"), F.lit(0.0)).alias("trend"),
+        F.collect_list(F.struct("month_index", "dispensed")).alias("counts"),
     )
     next_index = F.col("last_index") + 1
-    trend = F.col("intercept") + F.col("slope") * next_index
-    use_trend = (F.col("usable_months") >= MIN_TREND_MONTHS) & F.col("slope").isNotNull()
-    forecast = F.when(use_trend, trend).otherwise(F.col("mean_dispensed"))
-    return fitted.select(
+    moved = trends.select("*", F.explode("counts").alias("c")).withColumn(
+        "level", F.col("c.dispensed") + F.col("trend") * (next_index - F.col("c.month_index"))
+    )
+    return moved.groupBy("medicine_name", "last_index", "months", "last_dispensed", "trend").agg(F.median("level").alias("level")).select(
         "medicine_name",
         F.make_date((F.col("last_index") / 12).cast("int"), (F.col("last_index") % 12 + 1).cast("int"), F.lit(1)).alias("last_month"),
         F.make_date((next_index / 12).cast("int"), (next_index % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
-        F.col("usable_months").alias("months"),
+        "months",
         "last_dispensed",
-        F.when(use_trend, F.col("slope")).alias("trend_per_month"),
-        F.when(forecast.isNotNull(), F.greatest(forecast, F.lit(0.0))).alias("forecast_dispensed"),
-        F.when(use_trend, F.lit("linear_trend")).when(forecast.isNotNull(), F.lit("mean")).alias("method"),
+        F.col("trend").alias("trend_per_month"),
+        F.greatest("level", F.lit(0.0)).alias("forecast_dispensed"),
     )
 
 

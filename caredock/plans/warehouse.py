@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caredock.functions.dates import date_from_id
 from caredock.operators import check_foreign_key, check_unique, first_per_key, last_per_key
 from caredock.plans import cleaning
 from caredock.plans.dimensions import (
@@ -144,9 +145,13 @@ def _write_versions(store: TableStore, frames: dict[str, DataFrame], conform_nam
 
 
 def _publish_in_order(store: TableStore, versions: dict[str, str], step: str, last_batch: int | None) -> None:
-    """Publish dimensions (and internal tables) before facts."""
-    first = {n: p for n, p in versions.items() if n not in FACTS}
-    then = {n: p for n, p in versions.items() if n in FACTS}
+    """Publish dimensions before facts.
+
+    The cleaned feeds (internal tables) go with the facts: a load that stops in
+    between still finds the step's rows new when it restarts, and builds their facts.
+    """
+    first = {n: p for n, p in versions.items() if n in DIMENSIONS}
+    then = {n: p for n, p in versions.items() if n not in DIMENSIONS}
     if first:
         store.publish(first, step + ":dimensions", last_batch)
     if then:
@@ -322,7 +327,7 @@ def prepare_step(
     cv, cb, cp, ch = new["_clean_visits"], new["_clean_bills"], new["_clean_pharmacy"], new["_clean_health"].drop("_batch")
     full = build_tables(cv, cb, cp, ch, snapshot_date)
     tables: dict[str, DataFrame] = {}
-    if store.has("dim_patient"):
+    if all(store.has(name) for name in [*DIMENSIONS, *FACTS]):
         tables["dim_patient"] = _replace_keys(
             store.read("dim_patient"),
             dim_patient(cv.join(touched_patients, "patient_id", "left_semi")),
@@ -350,7 +355,7 @@ def prepare_step(
             touched_patients,
             ["patient_id"],
         )
-        day_of = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+        day_of = date_from_id("date_id")
         days = touched_dates.select(day_of.alias("_day"))
         tables["fact_outbreak"] = _replace_keys(
             store.read("fact_outbreak"),
@@ -384,7 +389,7 @@ def prepare_step(
 
 
 def publish_step(store: TableStore, result: StepResult) -> None:
-    """Publish a prepared step: internal tables and dimensions, then facts."""
+    """Publish a prepared step: dimensions, then facts and internal tables."""
     _publish_in_order(store, result.versions, result.step, result.last_batch)
 
 
@@ -428,9 +433,21 @@ def batch_rows(feeds: dict[str, DataFrame], batch: int) -> dict[str, DataFrame]:
     return out
 
 
-def group_rows(feeds: dict[str, DataFrame], months: list[int]) -> dict[str, DataFrame]:
-    """The rows of every feed whose arrival month is one of ``months``."""
-    return {feed: feeds[feed].filter(batch_month(feed).isin(months)) for feed in LOAD_FEEDS}
+def arrivals(feeds: dict[str, DataFrame]) -> dict[int, list[int]]:
+    """The batches that arrived in each month, both in order."""
+    every = None
+    for feed in LOAD_FEEDS:
+        b = feeds[feed].select(batch_month(feed).alias("m"), batch_key(feed).alias("b"))
+        every = b if every is None else every.unionByName(b)
+    found: dict[int, list[int]] = {}
+    for r in every.distinct().orderBy("m", "b").collect():
+        found.setdefault(r["m"], []).append(r["b"])
+    return found
+
+
+def completed_batches(store: TableStore) -> set[int]:
+    """Batches whose step was published in full; a step's name ends in its batches."""
+    return {int(b) for step in completed_steps(store) if "=" in step for b in step.partition("=")[2].split(",")}
 
 
 def incremental_load(
@@ -443,21 +460,21 @@ def incremental_load(
 ) -> DataFrame:
     """Apply the feeds in arrival order, one step per month (or quarter).
 
-    Each step is merged into the warehouse the previous steps left. Steps
-    already published in the store are skipped, so a stopped load resumes
-    after its last completed step. Returns the nine tables' row counts.
+    Each step merges the batches that aren't in the warehouse yet. Completed
+    batches are recorded by id, so a stopped load resumes after its last
+    completed step, and batches that arrive later in a month already loaded are
+    picked up by the next run. Returns the nine tables' row counts.
     """
     store = TableStore(spark, store_root)
-    done = completed_steps(store)
-    months = months if months is not None else monthly_steps(feeds)
+    done = completed_batches(store)
     groups: dict[int, list[int]] = {}
-    for m in months:
-        groups.setdefault(m if per == "month" else quarter_of(m), []).append(m)
-    for key, members in groups.items():
-        step = f"{per}={key}"
-        if step in done:
-            continue
-        apply_step(store, group_rows(feeds, members), step, snapshot_date)
+    for month, batches in arrivals(feeds).items():
+        if months is None or month in months:
+            groups.setdefault(month if per == "month" else quarter_of(month), []).extend(b for b in batches if b not in done)
+    for batches in groups.values():
+        if batches:
+            rows = {feed: feeds[feed].filter(batch_key(feed).isin(batches)) for feed in LOAD_FEEDS}
+            apply_step(store, rows, "batches=" + ",".join(map(str, batches)), snapshot_date)
     return row_counts(store, DIMENSIONS + FACTS)
 
 

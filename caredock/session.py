@@ -59,14 +59,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def materialize(df):
     """Compute ``df`` once for several consumers.
 
-    With a shared checkpoint folder configured, ``df`` is written there as a
-    Parquet table (computed once) and read back, which cuts lineage and lets
-    each consumer read only the columns it needs. Without one, the plan is
-    returned unchanged (each consumer recomputes it, with the same result).
+    ``df`` is written to the shared checkpoint folder as a Parquet table
+    (computed once) and read back, which cuts lineage and lets each consumer
+    read only the columns it needs.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df
     path = new_work_dir(spark, "shared")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -24,11 +24,14 @@ CSV_OPTIONS = {
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headered CSV files by column name and cast to the declared types.
 
-    The header decides which column is which, so files with columns in any
-    order read the same. Empty fields come back null; every other text,
+    The header decides which column is which. All files of a folder must order
+    their columns alike; one that doesn't stops the read instead of having its
+    columns swapped. Empty fields come back null; every other text,
     including surrounding spaces and accents, is kept byte for byte.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS)
+    header = reader.option("inferSchema", "false").csv(path).schema
+    raw = reader.schema(header).option("enforceSchema", "false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")

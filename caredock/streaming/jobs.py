@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from caredock.functions.dates import date_from_id
 from caredock.functions import date_id, parse_valid_date
 from caredock.operators import first_per_key, last_per_key
 from caredock.plans import cleaning
@@ -100,7 +101,7 @@ def stream_daily_visit_counts(spark: SparkSession, landing: str, store: str, fil
     counts = (
         fact_patient_visits(src)
         .filter(F.col("diagnosis_code").isNotNull())
-        .groupBy("diagnosis_code", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("visit_date"))
+        .groupBy("diagnosis_code", date_from_id("date_id").alias("visit_date"))
         .agg(F.count(F.lit(1)).alias("visits"))
     )
 

@@ -79,3 +79,14 @@ def test_alert_status_without_overflow(spark):
 def test_fold_and_weekday(spark):
     assert one_col(spark, [" flü ", "Ñ", None], fold_case_accents) == [" FLU ", "N", None]
     assert one_col(spark, [dt.date(2025, 1, 1), dt.date(2025, 1, 5)], weekday_name, "date") == ["Wednesday", "Sunday"]
+
+
+def test_folding_covers_rare_letters_and_separate_marks(spark):
+    assert one_col(spark, ["ā", "ő", "é", "ṩ"], fold_case_accents) == ["A", "O", "E", "S"]
+
+
+def test_dates_before_the_year_1000(spark):
+    from caredock.functions.dates import date_from_id
+
+    day = spark.createDataFrame([(2030105,)], "d int").select(date_from_id("d").cast("string")).first()[0]
+    assert day == "0203-01-05"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caredock.plans import warehouse
 from caredock.schemas import DIMENSIONS, FACTS
+from caredock.sources.feeds import Feeds
 from caredock.sources.tables import TableStore
 from tests.feeds import frame
 
@@ -140,3 +141,25 @@ def test_validate_reports_key_problems(spark):
     problems = warehouse.validate({"dim_patient": dim, "fact_treatment_costs": fact})
     assert any("dim_patient" in p for p in problems)
     assert any("fact_treatment_costs.patient_id" in p for p in problems)
+
+
+def _first_days(spark, root, batches):
+    """The feeds cut down to a few arrival batches (pharmacy counts left out)."""
+    feeds = Feeds(spark, root)
+    kept = {n: feeds[n].filter(F.col("batch_id").isin(batches)) for n in ("visit_records", "billing_records", "health_reports")}
+    return kept | {"pharmacy_counts": feeds["pharmacy_counts"].filter(F.lit(False))}
+
+
+def test_a_stop_between_publishes_and_late_batches_lose_nothing(spark, root_small, tmp_path):
+    days = [r[0] for r in Feeds(spark, root_small).visits.select("batch_id").distinct().orderBy("batch_id").limit(6).collect()]
+    root = str(tmp_path / "store")
+    store = warehouse.TableStore(spark, root)
+    first = _first_days(spark, root_small, days[:3])
+    step = warehouse.prepare_step(store, first, "batches=" + ",".join(map(str, days[:3])))
+    store.publish({n: p for n, p in step.versions.items() if n in warehouse.DIMENSIONS}, step.step + ":dimensions", None)
+    # the load stopped here, before the facts; it restarts, and three more batches of the month arrive after it
+    warehouse.incremental_load(spark, first, root)
+    every = _first_days(spark, root_small, days)
+    counts = {r[0]: r[1] for r in warehouse.incremental_load(spark, every, root).collect()}
+    whole = {r[0]: r[1] for r in warehouse.load_warehouse(spark, every, str(tmp_path / "full")).collect()}
+    assert counts == whole
