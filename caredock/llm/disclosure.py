@@ -112,19 +112,21 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, share: float = 0.8, sup
     Pairs must be seen in ``support`` different texts; below that the estimate is chance.
     """
     near = found.where(F.size("near") > 0).select("_text", F.explode("near").alias("n")).select("_text", "n.entity", "n.term").distinct()
-    pairs = stored(near.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support), "pairs")
+    both = near.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
     entities = near.select("entity", "_text").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    beside = near.select("term", "_text").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    total = found.agg(F.count("*").cast("double")).scalar()
+
+    def tells_enough(n_term: str) -> Column:
+        gain = F.log2(total * F.col("n_both") / (F.col(n_term) * F.col("n_entity")))
+        return gain >= share * F.log2(total / F.col("n_entity"))
+
+    # a term is in at least as many documents as it stands beside entities in, which rules common words out early
+    pairs = stored(both.join(entities, "entity").join(beside, "term").where(tells_enough("n_near")), "pairs")
     terms = stored(pairs.select("term").distinct(), "terms")
     seen = texts.select(F.explode(F.array_distinct(F.transform(words(F.col("text")), plain_term))).alias("term"))
     n_term = seen.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = found.agg(F.count("*").cast("double")).scalar()
-    gain = F.log2(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    return (
-        pairs.join(entities, "entity")
-        .join(n_term, "term")
-        .where(gain >= share * F.log2(total / F.col("n_entity")))
-        .select("entity", "term")
-    )
+    return pairs.join(n_term, "term").where(tells_enough("n_term")).select("entity", "term")
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
