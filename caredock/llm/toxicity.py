@@ -27,7 +27,7 @@ from caredock.llm.tables import held_out, read_table, stored
 LEXICON = (
     "idiot", "moron", "stupid", "dumb", "loser", "trash", "scum", "clown", "pathetic", "worthless", "disgusting",
     "fool", "jerk", "bastard", "crap", "ugly", "vermin", "imbecile", "dimwit", "coward",
-)
+)
 
 GRAMS = (5, 7)  # bytes of a pattern; the longer ones tell a word's start from its middle
 TABLE_BITS = 20
