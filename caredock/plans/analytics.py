@@ -213,7 +213,7 @@ def report_visit_spikes(fact_visits: DataFrame, clean_health: DataFrame, factor:
     )
 
 
-def _pearson(n, sx, sy, sxx, syy, sxy) -> F.Column:
+def pearson(n, sx, sy, sxx, syy, sxy) -> F.Column:
     """Pearson r from exact sums; null for a constant series or fewer than two points."""
     cov = n * sxy - sx * sy
     vx = n * sxx - sx * sx
@@ -246,7 +246,7 @@ def report_outbreak_correlation(fact_visits: DataFrame, clean_health: DataFrame)
         .groupBy("diagnosis_code", date_from_id("date_id").alias("day"))
         .agg(F.count(F.lit(1)).cast(dec).alias("x"))
     )
-    on_reported = daily.join(cases, "day")
+    on_reported = daily.join(cases, "day", "left")  # keeps diagnoses never seen on a reported day
     f_ok, c_ok = F.col("flu_cases").isNotNull(), F.col("covid_cases").isNotNull()
     sums = on_reported.groupBy("diagnosis_code").agg(
         F.sum(F.when(f_ok, F.col("x"))).alias("sx_f"),
@@ -256,7 +256,6 @@ def report_outbreak_correlation(fact_visits: DataFrame, clean_health: DataFrame)
         F.sum(F.when(c_ok, F.col("x") * F.col("x"))).alias("sxx_c"),
         F.sum(F.when(c_ok, F.col("x") * F.col("covid_cases"))).alias("sxy_c"),
     )
-    diagnoses = daily.select("diagnosis_code").distinct()
     # totals is a single aggregate row, bound once as one struct-valued scalar
     # subquery so it is computed once.
     packed = totals.select(F.struct(*totals.columns).alias("t")).scalar()
@@ -266,11 +265,11 @@ def report_outbreak_correlation(fact_visits: DataFrame, clean_health: DataFrame)
     def g(c: str) -> F.Column:
         return F.coalesce(F.col(c), z)
 
-    return diagnoses.join(sums, "diagnosis_code", "left").withColumn("_t", packed).select(
+    return sums.withColumn("_t", packed).select(
         "diagnosis_code",
         t["days"].alias("days"),
-        _pearson(t["n_f"].cast(dec), g("sx_f"), F.coalesce(t["sy_f"], z), g("sxx_f"), F.coalesce(t["syy_f"], z), g("sxy_f")).alias("r_flu"),
-        _pearson(t["n_c"].cast(dec), g("sx_c"), F.coalesce(t["sy_c"], z), g("sxx_c"), F.coalesce(t["syy_c"], z), g("sxy_c")).alias("r_covid"),
+        pearson(t["n_f"].cast(dec), g("sx_f"), F.coalesce(t["sy_f"], z), g("sxx_f"), F.coalesce(t["syy_f"], z), g("sxy_f")).alias("r_flu"),
+        pearson(t["n_c"].cast(dec), g("sx_c"), F.coalesce(t["sy_c"], z), g("sxx_c"), F.coalesce(t["syy_c"], z), g("sxy_c")).alias("r_covid"),
     )
 
 

@@ -29,7 +29,9 @@ from caredock.plans.sql_snippets import (
     f,
     typed_bills_cte,
 )
+from caredock.session import new_work_dir
 from caredock.sources.feeds import Feeds
+from caredock.sources.tables import TableStore
 
 PHARMACY_REQUIRED = ["medicine_name", "stock_level", "supplier_id", "dispensed", "supplier_name"]
 BILL_FIELDS = ["patient_id", "procedure_cost", "medication_cost", "insurance_claim", "billing_date"]
@@ -303,8 +305,12 @@ def standardize_visit_dates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the rejected rows with their raw values in a quarantine table; list them from it."""
     feeds = Feeds(spark, root)
-    return rejected_rows(feeds.visits, feeds.bills, feeds.pharmacy, feeds.health).drop("raw")
+    store = TableStore(spark, new_work_dir(spark, "quarantine"))
+    rejected = rejected_rows(feeds.visits, feeds.bills, feeds.pharmacy, feeds.health)
+    store.publish({"quarantine": store.write_version("quarantine", rejected)}, "quarantine")
+    return store.read("quarantine").drop("raw")
 
 
 def impute_billing_mean_job(spark: SparkSession, root: str) -> DataFrame:

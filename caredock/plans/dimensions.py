@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caredock.functions import date_id, weekday_name, year_month
 from caredock.operators import (
     assign_sequential_ids,
+    check_max_length,
     first_per_key,
     insert_if_absent,
     last_per_key,
@@ -31,6 +32,7 @@ from caredock.plans.sql_snippets import (
     f,
     typed_bills_cte,
 )
+from caredock.schemas import WAREHOUSE
 from caredock.sources.feeds import Feeds
 
 MEDICATION_BATCH_START = "2025-01-01"
@@ -122,8 +124,43 @@ def merge_medications(existing: DataFrame, batch_clean_pharm: DataFrame) -> Data
     return existing.select("medication_id", "medication_name").unionByName(added)
 
 
+# --- declared lengths ---------------------------------------------------------
+
+def overlong_values(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Text values longer than their warehouse column declares, in characters."""
+    result = None
+    for name, df in dimensions.items():
+        spec = WAREHOUSE[name]
+        values = [
+            F.struct(F.lit(c).alias("column_name"), F.length(c).alias("text_length"), F.lit(n).alias("max_length"))
+            for c, n in spec.max_lengths.items()
+        ]
+        found = (
+            check_max_length(df, spec.max_lengths)
+            .select(F.lit(name).alias("table_name"), F.col(spec.key[0]).cast("string").alias("key_value"), F.explode(F.array(*values)).alias("v"))
+            .filter("v.text_length > v.max_length")
+            .select("table_name", "v.column_name", "key_value", "v.text_length", "v.max_length")
+        )
+        result = found if result is None else result.unionByName(found)
+    return result
+
+
 # --- jobs -------------------------------------------------------------------
 
+def check_declared_lengths_job(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    visits, counts = cleaning.clean_visit_records(feeds.visits), cleaning.clean_pharmacy(feeds.pharmacy)
+    return overlong_values(
+        {
+            "dim_patient": dim_patient(visits),
+            "dim_diagnosis": dim_diagnosis(visits),
+            "dim_medication": counts.select(F.col("medicine_name").alias("medication_name")),
+            "dim_supplier": dim_supplier(counts),
+            "dim_zip_code": dim_zip_code(cleaning.clean_health_reports(feeds.health)),
+        }
+    )
+
+
 def dim_patient_job(spark: SparkSession, root: str) -> DataFrame:
     return dim_patient(cleaning.clean_visit_records(Feeds(spark, root).visits, ["name", "age", "gender"]))
 

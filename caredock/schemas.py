@@ -95,11 +95,13 @@ WAREHOUSE: dict[str, TableSpec] = {
             "dim_patient",
             _schema(("patient_id", LongType()), ("name", StringType()), ("age", IntegerType()), ("gender", StringType())),
             ("patient_id",),
+            max_lengths={"name": 100, "gender": 10},
         ),
         TableSpec(
             "dim_diagnosis",
             _schema(("diagnosis_code", StringType()), ("diagnosis_description", StringType())),
             ("diagnosis_code",),
+            max_lengths={"diagnosis_code": 10, "diagnosis_description": 255},
         ),
         TableSpec(
             "dim_date",
@@ -118,16 +120,19 @@ WAREHOUSE: dict[str, TableSpec] = {
             "dim_supplier",
             _schema(("supplier_id", LongType()), ("supplier_name", StringType())),
             ("supplier_id",),
+            max_lengths={"supplier_name": 100},
         ),
         TableSpec(
             "dim_medication",
             _schema(("medication_id", LongType()), ("medication_name", StringType())),
             ("medication_name",),
+            max_lengths={"medication_name": 100},
         ),
         TableSpec(
             "dim_zip_code",
             _schema(("zip_code", StringType()), ("city", StringType()), ("region", StringType())),
             ("zip_code",),
+            max_lengths={"zip_code": 10, "city": 100, "region": 100},
         ),
         TableSpec(
             "fact_treatment_costs",

@@ -31,6 +31,13 @@ def create_warehouse(spark: SparkSession, database: str, store: TableStore, loca
     return refresh_warehouse(spark, database, store)
 
 
+def create_tables(spark: SparkSession, database: str) -> None:
+    """Create the database with the nine typed tables, empty. The catalog owns their data and drops it with them."""
+    spark.sql(f"CREATE DATABASE `{database}`")
+    for name in WAREHOUSE:
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl_columns(name)}) USING parquet")
+
+
 def refresh_warehouse(spark: SparkSession, database: str, store: TableStore) -> list[str]:
     """Point every catalog table at its currently published version."""
     current = store.current(refresh=True)
@@ -50,7 +57,11 @@ def refresh_warehouse(spark: SparkSession, database: str, store: TableStore) ->
 
 
 def drop_warehouse(spark: SparkSession, database: str, table: str | None = None) -> None:
-    """Drop one table's catalog entry, or the database's; data folders stay."""
+    """Drop one table, or the database with all its tables.
+
+    Only :func:`create_tables` gives the catalog data to drop; the version
+    folders of a store stay.
+    """
     if table is not None:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
         return

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caredock.session import materialize
 from caredock.sources.feeds import conform_to_schema
 
 CSV_OPTIONS = {
@@ -21,6 +22,13 @@ CSV_OPTIONS = {
 }
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, named by the header; files that order them differently stop the read."""
+    reader = spark.read.options(**CSV_OPTIONS)
+    header = reader.option("inferSchema", "false").csv(path).schema
+    return reader.schema(header).option("enforceSchema", "false").csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headered CSV files by column name and cast to the declared types.
 
@@ -29,9 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     columns swapped. Empty fields come back null; every other text,
     including surrounding spaces and accents, is kept byte for byte.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    header = reader.option("inferSchema", "false").csv(path).schema
-    raw = reader.schema(header).option("enforceSchema", "false").csv(path)
+    raw = _read_text(spark, path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
@@ -39,6 +45,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform_to_schema(typed, schema)
 
 
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: StructType, unknown: tuple[str, ...] = (), number: str = "_seq"
+) -> DataFrame:
+    """As :func:`read_csv`, with ``number`` counting the rows by file name, then by place in the file.
+
+    Columns in ``unknown`` may be missing and are then null. Spark reads a
+    file's rows in order and its row ids grow with them; they are stored once,
+    and each file's rows are numbered on from those of the files before it.
+    """
+    raw = _read_text(spark, path)
+    rows = materialize(raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")))
+    files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = files.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = rows.join(files, "_file").withColumn(number, F.col("_before") + F.col("_id") - F.col("_first") + 1)
+    numbered = numbered.withColumns({c: F.lit(None).cast("string") for c in unknown if c not in raw.columns})
+    missing = [f.name for f in schema.fields if f.name not in numbered.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return conform_to_schema(numbered, schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 CSV files with a header and no index column.
 
