@@ -124,11 +124,6 @@ class TableStore:
 
 # --- layouts that let scans skip data ----------------------------------------
 
-def _ranged(df: DataFrame, files: int | None, columns: list[str]) -> DataFrame:
-    """Range partitions by ``columns``; without ``files``, adaptive execution sizes them by the data."""
-    return df.repartitionByRange(files, *columns) if files else df.repartitionByRange(*columns)
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -145,7 +140,8 @@ def write_partitioned(
     In dynamic overwrite mode only the months present in ``df`` are
     replaced; the others are not touched.
     """
-    laid_out = _ranged(df, files, [partition_col, order]).sortWithinPartitions(partition_col, order)
+    count = [files] if files else []  # else adaptive execution sizes the files by the data
+    laid_out = df.repartitionByRange(*count, partition_col, order).sortWithinPartitions(partition_col, order)
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -171,9 +167,10 @@ def write_clustered(
     Parquet keeps min/max statistics per row group and, for the listed
     columns, bloom filters, so lookups on the keys skip most files.
     """
+    n = files or df.sparkSession.sparkContext.defaultParallelism
     cols = [*keys, tiebreak]
     writer = (
-        _ranged(df, files, cols)
+        df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
