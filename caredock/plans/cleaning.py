@@ -68,7 +68,7 @@ def standardize_visit_dates(visits: DataFrame) -> DataFrame:
 
 # --- billing ----------------------------------------------------------------
 
-def type_bills(bills: DataFrame, distinct: bool = True) -> DataFrame:
+def type_bills(bills: DataFrame, distinct: bool = True, extra: list[str] | None = None) -> DataFrame:
     """Bill lines typed to warehouse types; one row per ``_seq`` when ``distinct``.
 
     Rows stored twice are identical in every column, so any copy serves.
@@ -83,16 +83,18 @@ def type_bills(bills: DataFrame, distinct: bool = True) -> DataFrame:
         parse_money("medication_cost").alias("medication_cost"),
         parse_claim("insurance_claim").alias("insurance_claim"),
         parse_valid_date("billing_date").alias("billing_date"),
+        *(extra or []),
     )
 
 
-def clean_billing(bills: DataFrame) -> DataFrame:
+def clean_billing(bills: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The first validly dated bill per typed patient id (null ids are one key).
 
     Copies of a row share its ``_seq``, so taking the smallest ``_seq`` per
-    patient needs no separate duplicate removal.
+    patient needs no separate duplicate removal. ``extra`` names further input
+    columns to carry along unchanged.
     """
-    typed = type_bills(bills, distinct=False).filter(F.col("billing_date").isNotNull())
+    typed = type_bills(bills, distinct=False, extra=extra).filter(F.col("billing_date").isNotNull())
     return first_per_key(typed.drop("batch_id"), ["patient_id"])
 
 
@@ -132,9 +134,12 @@ def complete_pharmacy(pharmacy: DataFrame) -> DataFrame:
     return pharmacy.filter(cond)
 
 
-def clean_pharmacy(pharmacy: DataFrame) -> DataFrame:
-    """The first complete count per medicine name (byte comparison)."""
-    cols = ["_seq", "medicine_name", "stock_level", "supplier_id", "dispensed", "supplier_name", "count_date"]
+def clean_pharmacy(pharmacy: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The first complete count per medicine name (byte comparison).
+
+    ``extra`` names further input columns to carry along unchanged.
+    """
+    cols = ["_seq", "medicine_name", "stock_level", "supplier_id", "dispensed", "supplier_name", "count_date", *(extra or [])]
     return first_per_key(complete_pharmacy(pharmacy).select(*cols), ["medicine_name"])
 
 

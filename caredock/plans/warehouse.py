@@ -13,7 +13,9 @@ patients for the patient dimension and the treatment fact, codes for the
 diagnosis dimension, zips for the zip dimension and report or visit dates
 for the outbreak fact. "First row" rules are min-merges on ``_seq``, so
 applying batches one by one or several at once gives the same tables, and
-rerunning a batch changes nothing. A step's tables are written before they
+rerunning a batch changes nothing. A batch sent again with other rows replaces
+what it brought before: the keys it had decided are rebuilt from the staged
+batches. A step's tables are written before they
 are published, and the last published batch is recorded, so a stopped load
 restarts after its last completed batch.
 """
@@ -173,18 +175,15 @@ def load_warehouse(
     table breaks a key rule.
     """
     store = TableStore(spark, store_root)
-    cv = cleaning.clean_visit_records(feeds["visit_records"])
-    cb = cleaning.clean_billing(feeds["billing_records"])
-    cp = cleaning.clean_pharmacy(feeds["pharmacy_counts"])
-    health = feeds["health_reports"]
-    ch = cleaning.clean_health_reports(health.withColumn("_batch", batch_key("health_reports")), ["_batch"])
-    versions = _write_versions(store, {"_clean_visits": cv, "_clean_bills": cb, "_clean_pharmacy": cp, "_clean_health": ch})
-    staged = {n: spark.read.parquet(versions[n]) for n in CLEAN_TABLES}
+    # A full load stages no batches, so its first rows per key belong to none.
+    clean = {n: df if n == "_clean_health" else df.withColumn("_batch", F.lit(None).cast("int")) for n, df in clean_feeds(feeds).items()}
+    versions = _write_versions(store, clean)
+    staged = {n: spark.read.parquet(versions[n]).drop("_batch") for n in CLEAN_TABLES}
     built = build_tables(
         staged["_clean_visits"],
         staged["_clean_bills"],
         staged["_clean_pharmacy"],
-        staged["_clean_health"].drop("_batch"),
+        staged["_clean_health"],
         snapshot_date,
     )
     first = {n: built[n] for n in DIMENSIONS + ["fact_treatment_costs", "fact_outbreak"]}
@@ -232,6 +231,17 @@ def batch_month(feed: str) -> F.Column:
     return k if feed == "pharmacy_counts" else (k / 100).cast("int")
 
 
+def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four cleaned feeds, each row with the batch it came in as ``_batch``."""
+    rows = {n: feeds[n].withColumn("_batch", batch_key(n)) for n in LOAD_FEEDS}
+    return {
+        "_clean_visits": cleaning.clean_visit_records(rows["visit_records"], [*cleaning.VISIT_DETAILS, "_batch"]),
+        "_clean_bills": cleaning.clean_billing(rows["billing_records"], ["_batch"]),
+        "_clean_pharmacy": cleaning.clean_pharmacy(rows["pharmacy_counts"], ["_batch"]),
+        "_clean_health": cleaning.clean_health_reports(rows["health_reports"], ["_batch"]),
+    }
+
+
 @dataclass
 class StepResult:
     step: str
@@ -239,25 +249,28 @@ class StepResult:
     last_batch: int | None
 
 
-def _empty_clean(spark: SparkSession) -> dict[str, DataFrame]:
-    empty = {n: spark.createDataFrame([], FEED_SCHEMAS[n]) for n in LOAD_FEEDS}
-    return {
-        "_clean_visits": cleaning.clean_visit_records(empty["visit_records"]),
-        "_clean_bills": cleaning.clean_billing(empty["billing_records"]),
-        "_clean_pharmacy": cleaning.clean_pharmacy(empty["pharmacy_counts"]),
-        "_clean_health": cleaning.clean_health_reports(empty["health_reports"]).withColumn("_batch", F.lit(None).cast("int")),
-    }
-
-
 def _current_or(store: TableStore, name: str, fallback: DataFrame) -> DataFrame:
     return store.read(name) if store.has(name) else fallback
 
 
 def _changed(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows added or removed between two versions (``_seq`` is unique)."""
-    added = new.join(old.select("_seq"), "_seq", "left_anti")
-    removed = old.join(new.select("_seq"), "_seq", "left_anti")
-    return added.unionByName(removed)
+    """Rows added, removed or altered between two versions, whatever batch they came in."""
+    old, new = old.select(*new.columns).drop("_batch"), new.drop("_batch")
+    return new.subtract(old).unionByName(old.subtract(new))
+
+
+def _merge_first(old: DataFrame, new: DataFrame, received: DataFrame, key: str, resent: list[int]) -> DataFrame:
+    """The first row per key once ``new`` has arrived.
+
+    Keys whose row came in a batch that is sent again are decided anew from
+    ``received``, the cleaned rows of all staged batches.
+    """
+    if not resent:
+        return first_per_key(old.unionByName(new), [key])
+    replaced = F.coalesce(F.col("_batch").isin(resent), F.lit(False))
+    undecided = old.filter(replaced).select(F.col(key).alias("_key"))
+    again = received.join(undecided, received[key].eqNullSafe(undecided["_key"]), "left_semi")
+    return first_per_key(old.filter(~replaced).unionByName(new).unionByName(again), [key])
 
 
 def _replace_keys(old: DataFrame, rebuilt: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
@@ -271,30 +284,37 @@ def prepare_step(
     new_rows: dict[str, DataFrame],
     step: str,
     snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE,
+    resent: list[int] | None = None,
 ) -> StepResult:
-    """Stage a step's rows and write its new table versions, unpublished."""
-    spark = store.spark
-    def stage(feed: str, rows: DataFrame) -> Callable[[], str]:
-        path = f"{store.root}/_staged/{feed}"
-        return lambda: stage_batches(rows.withColumn("_batch", batch_key(feed)), path, "_batch") or path
+    """Stage a step's rows and write its new table versions, unpublished.
+
+    ``resent`` names batches whose rows replace all that they brought before,
+    even if none are left.
+    """
+    spark, resent = store.spark, resent or []
+
+    def stage(feed: str, rows: DataFrame) -> Callable[[], None]:
+        rows = rows.withColumn("_batch", batch_key(feed))
+        if resent:  # an empty row, which cleaning rejects, lets a batch without rows replace its folder
+            marks = spark.createDataFrame([(b,) for b in resent], "_batch int")
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        return lambda: stage_batches(rows, f"{store.root}/_staged/{feed}", "_batch")
 
     _in_parallel({feed: stage(feed, rows) for feed, rows in new_rows.items()})
-    empty = _empty_clean(spark)
+    empty = clean_feeds({n: spark.createDataFrame([], FEED_SCHEMAS[n]) for n in LOAD_FEEDS})
     old = {n: _current_or(store, n, empty[n]) for n in CLEAN_TABLES}
 
-    visits = new_rows["visit_records"]
-    bills = new_rows["billing_records"]
-    pharm = new_rows["pharmacy_counts"]
-    health = new_rows["health_reports"]
+    arrived = clean_feeds(new_rows)
+    received = clean_feeds({n: spark.read.schema(FEED_SCHEMAS[n]).parquet(f"{store.root}/_staged/{n}") for n in LOAD_FEEDS})
     merged = {
-        "_clean_visits": first_per_key(old["_clean_visits"].unionByName(cleaning.clean_visit_records(visits)), ["patient_id"]),
-        "_clean_bills": first_per_key(old["_clean_bills"].unionByName(cleaning.clean_billing(bills)), ["patient_id"]),
-        "_clean_pharmacy": first_per_key(old["_clean_pharmacy"].unionByName(cleaning.clean_pharmacy(pharm)), ["medicine_name"]),
+        name: _merge_first(old[name], arrived[name], received[name], key, resent)
+        for name, key in {"_clean_visits": "patient_id", "_clean_bills": "patient_id", "_clean_pharmacy": "medicine_name"}.items()
     }
-    new_health = cleaning.clean_health_reports(health.withColumn("_batch", batch_key("health_reports")), ["_batch"])
-    batches = health.select(batch_key("health_reports").alias("_batch")).distinct()
+    batches = new_rows["health_reports"].select(batch_key("health_reports").alias("_batch"))
+    if resent:
+        batches = batches.unionByName(spark.createDataFrame([(b,) for b in resent], "_batch int"))
     kept_health = old["_clean_health"].join(batches, "_batch", "left_anti").select(*old["_clean_health"].columns)
-    merged["_clean_health"] = kept_health.unionByName(new_health)
+    merged["_clean_health"] = kept_health.unionByName(arrived["_clean_health"])
 
     versions = _write_versions(store, merged)
     new = {n: spark.read.parquet(p) for n, p in versions.items()}
@@ -324,7 +344,7 @@ def prepare_step(
     touched_zips = touched_zips.cache()
     touched_dates = touched_dates.cache()
 
-    cv, cb, cp, ch = new["_clean_visits"], new["_clean_bills"], new["_clean_pharmacy"], new["_clean_health"].drop("_batch")
+    cv, cb, cp, ch = (new[n].drop("_batch") for n in ("_clean_visits", "_clean_bills", "_clean_pharmacy", "_clean_health"))
     full = build_tables(cv, cb, cp, ch, snapshot_date)
     tables: dict[str, DataFrame] = {}
     if all(store.has(name) for name in [*DIMENSIONS, *FACTS]):
@@ -346,7 +366,9 @@ def prepare_step(
             touched_zips,
             ["zip_code"],
         )
-        tables["dim_medication"] = merge_medications(store.read("dim_medication"), cp)
+        tables["dim_medication"] = merge_medications(store.read("dim_medication"), cp).join(
+            cp.select(F.col("medicine_name").alias("medication_name")), "medication_name", "left_semi"
+        )
         tables["fact_treatment_costs"] = _replace_keys(
             store.read("fact_treatment_costs"),
             fact_treatment_costs(
@@ -394,10 +416,14 @@ def publish_step(store: TableStore, result: StepResult) -> None:
 
 
 def apply_step(
-    store: TableStore, new_rows: dict[str, DataFrame], step: str, snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE
+    store: TableStore,
+    new_rows: dict[str, DataFrame],
+    step: str,
+    snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE,
+    resent: list[int] | None = None,
 ) -> None:
     """Stage, merge, rebuild and publish one step."""
-    publish_step(store, prepare_step(store, new_rows, step, snapshot_date))
+    publish_step(store, prepare_step(store, new_rows, step, snapshot_date, resent))
 
 
 def completed_steps(store: TableStore) -> set[str]:
@@ -426,11 +452,8 @@ def step_rows(feeds: dict[str, DataFrame], month: int) -> dict[str, DataFrame]:
 
 
 def batch_rows(feeds: dict[str, DataFrame], batch: int) -> dict[str, DataFrame]:
-    """The rows of one daily arrival batch. Pharmacy counts arrive by month,
-    so a daily batch carries none; they load with their month's step."""
-    out = {feed: feeds[feed].filter(batch_key(feed) == batch) for feed in LOAD_FEEDS if feed != "pharmacy_counts"}
-    out["pharmacy_counts"] = feeds["pharmacy_counts"].filter(F.lit(False))
-    return out
+    """The rows of one arrival batch: a day's (``yyyyMMdd``), or a month's (``yyyyMM``) pharmacy counts."""
+    return {feed: feeds[feed].filter(batch_key(feed) == batch) for feed in LOAD_FEEDS}
 
 
 def arrivals(feeds: dict[str, DataFrame]) -> dict[int, list[int]]:
@@ -485,9 +508,13 @@ def apply_batch(
     batch: int,
     snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE,
 ) -> None:
-    """Apply (or re-apply) one daily arrival batch; re-applying changes nothing."""
+    """Apply one arrival batch, or apply it again.
+
+    The same rows change nothing; other rows replace what the batch brought
+    before. Rows that a full load brought belong to no batch and stay.
+    """
     store = TableStore(spark, store_root)
-    apply_step(store, batch_rows(feeds, batch), f"batch={batch}", snapshot_date)
+    apply_step(store, batch_rows(feeds, batch), f"batch={batch}", snapshot_date, resent=[batch])
 
 
 # --- expected-result SQL ----------------------------------------------------------

@@ -184,13 +184,18 @@ def read_address_history(spark: SparkSession, store: str) -> DataFrame:
 
 # --- outbreak fact ------------------------------------------------------------------
 
-def _outbreak_for_dates(tables: TableStore, touched_days: DataFrame) -> None:
-    """Recompute the outbreak rows of the touched days and publish the fact."""
-    spark = tables.spark
-    visits = tables.read("clean_visits") if tables.has("clean_visits") else None
-    health = tables.read("clean_health").drop(EPOCH) if tables.has("clean_health") else None
-    if visits is None or health is None:
+def _publish_with_outbreaks(tables: TableStore, feed: str, path: str, touched_days: DataFrame, step: str) -> None:
+    """Publish a cleaned feed together with the outbreak rows of the touched days.
+
+    Both become visible at once, so a stream that stops before this point
+    finds its micro-batch still new when it restarts.
+    """
+    current = {n: tables.read(n) for n in ("clean_visits", "clean_health") if tables.has(n)}
+    current[feed] = tables.spark.read.parquet(path)
+    if len(current) < 2:
+        tables.publish({feed: path}, step)
         return
+    visits, health = current["clean_visits"], current["clean_health"]
     days = touched_days.select(F.col("day")).distinct()
     rebuilt = fact_outbreak(
         health.join(days, health["report_date"] == days["day"], "left_semi"),
@@ -202,7 +207,7 @@ def _outbreak_for_dates(tables: TableStore, touched_days: DataFrame) -> None:
         fact = current.join(ids, "date_id", "left_anti").select(*current.columns).unionByName(rebuilt)
     else:
         fact = rebuilt
-    tables.publish({"fact_outbreak": tables.write_version("fact_outbreak", fact)}, "outbreak")
+    tables.publish({feed: path, "fact_outbreak": tables.write_version("fact_outbreak", fact)}, step)
 
 
 def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
@@ -210,6 +215,7 @@ def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_
 
     A record can replace a patient's kept record only with a smaller
     ``_seq``; the days of both the replaced and the new record are redone.
+    Run the visit and the report side in turn: both write the one fact.
     """
     tables = TableStore(spark, store)
 
@@ -228,8 +234,9 @@ def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_
             changed = written.join(old.select("_seq"), "_seq", "left_anti").unionByName(
                 old.join(written.select("_seq"), "_seq", "left_anti")
             )
-        tables.publish({"clean_visits": path}, f"visits-epoch={epoch_id}")
-        _outbreak_for_dates(tables, changed.select(F.col("visit_date").alias("day")))
+        _publish_with_outbreaks(
+            tables, "clean_visits", path, changed.select(F.col("visit_date").alias("day")), f"visits-epoch={epoch_id}"
+        )
 
     src = read_feed_stream(spark, landing, "visit_records", files_per_trigger)
     return _run(src.writeStream.foreachBatch(sink), f"{store}/_checkpoints/outbreak_visits")
@@ -246,8 +253,9 @@ def stream_outbreak_reports(spark: SparkSession, landing: str, store: str, files
         schema = clean.schema
         all_reports = read_epochs(spark, base, schema)
         path = tables.write_version("clean_health", all_reports.drop(EPOCH))
-        tables.publish({"clean_health": path}, f"reports-epoch={epoch_id}")
-        _outbreak_for_dates(tables, clean.select(F.col("report_date").alias("day")))
+        _publish_with_outbreaks(
+            tables, "clean_health", path, clean.select(F.col("report_date").alias("day")), f"reports-epoch={epoch_id}"
+        )
 
     src = read_feed_stream(spark, landing, "health_reports", files_per_trigger)
     return _run(src.writeStream.foreachBatch(sink), f"{store}/_checkpoints/outbreak_reports")

@@ -67,6 +67,26 @@ def test_address_history_places_late_change(spark, root):
     same(jobs.read_address_history(spark, f"{root}/out"), scd2_patient_addresses(changes))
 
 
+def test_outbreak_fact_survives_a_stop(spark, root, monkeypatch):
+    visits, health = frame(spark, "visit_records", VISITS), frame(spark, "health_reports", HEALTH)
+    health.write.parquet(f"{root}/h/0")
+    visits.filter("batch_id < 20250301").write.parquet(f"{root}/v/0")
+    jobs.stream_outbreak_reports(spark, f"{root}/h/*", f"{root}/out")
+    jobs.stream_outbreak_visits(spark, f"{root}/v/*", f"{root}/out")
+    visits.filter("batch_id >= 20250301").write.parquet(f"{root}/v/1")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "fact_outbreak", stop)  # after the cleaned visits are written
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_outbreak_visits(spark, f"{root}/v/*", f"{root}/out")
+    jobs.stream_outbreak_visits(spark, f"{root}/v/*", f"{root}/out")
+    expected = facts.fact_outbreak(cleaning.clean_health_reports(health), cleaning.clean_visit_records(visits))
+    same(jobs.read_outbreak_fact(spark, f"{root}/out"), expected)
+
+
 def test_outbreak_fact(spark, root):
     visits = frame(spark, "visit_records", VISITS)
     health = frame(spark, "health_reports", HEALTH)

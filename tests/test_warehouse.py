@@ -133,6 +133,24 @@ def test_restart_and_rerun(spark, feeds, full_store):
     same_tables(TableStore(spark, full_store[0]), TableStore(spark, root))
 
 
+def test_a_batch_sent_again_replaces_what_it_brought(spark, feeds):
+    root = scratch()
+    warehouse.incremental_load(spark, feeds, root)
+    # Sent again: patient 1's early record is gone, patient 4's bill costs more, and a day has no rows left.
+    visits, bills = feeds["visit_records"], feeds["billing_records"]
+    cost = F.when(F.col("_seq") == 23, "9.00").otherwise(F.col("procedure_cost"))
+    corrected = feeds | {
+        "visit_records": visits.filter(~F.col("_seq").isin(3, 12)),
+        "billing_records": bills.withColumn("procedure_cost", cost),
+        "pharmacy_counts": feeds["pharmacy_counts"].filter("_seq <> 31"),
+    }
+    for batch in (20250301, 20250110, 20250303, 202502):
+        warehouse.apply_batch(spark, corrected, root, batch)
+    whole = scratch()
+    warehouse.load_warehouse(spark, corrected, whole)
+    same_tables(TableStore(spark, whole), TableStore(spark, root))
+
+
 def test_validate_reports_key_problems(spark):
     dim = spark.createDataFrame([(1, "a", 1, "F"), (1, "b", 2, "M")], "patient_id long, name string, age int, gender string")
     fact = spark.createDataFrame([(2, None, None, None, None, None)],
