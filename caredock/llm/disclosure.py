@@ -1,11 +1,11 @@
 """Personal data and the terms that give it away, in DataFrame functions only.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
-every whole text. Each distinct value found is a protected entity. The words
-close to its mentions are then weighed by information content: with document
+every whole text. Each distinct value found is a protected entity. All words of
+the texts that hold it are then weighed by information content: with document
 counts over the corpus, a term that tells most of what the entity's own
 identity would tell (pointwise mutual information near the entity's information
-content) discloses it, and is marked wherever it stands by that entity.
+content) discloses it, and is marked wherever it stands in those texts.
 
 Defined cases: a null text is empty. Copies of one text count once, so copying
 doesn't create evidence. Repeated rows get the same spans. An empty table gives
@@ -26,13 +26,12 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term")
 WORD = r"[^\x20\x09-\x0D]++"
-NEAR = 50  # characters before and after a mention that are searched for telling terms
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def find(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their places in characters, summed up from the pieces between them."""
+def find(text: Column, pattern: str, kind: int, wanted=lambda value: F.lit(True)) -> Column:
+    """All wanted matches with their places in characters, summed up from the pieces between them."""
 
     def placed(parts: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
@@ -41,7 +40,8 @@ def find(text: Column, pattern: str, kind: int) -> Column:
             begin = done["at"] + F.length(part["gap"])
             end = begin + F.length(part["value"])
             found = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-            return F.struct(end.alias("at"), F.array_append(done["out"], found).alias("out"))
+            out = F.when(wanted(part["value"]), F.array_append(done["out"], found)).otherwise(done["out"])
+            return F.struct(end.alias("at"), out.alias("out"))
 
         return F.aggregate(parts, start, step, lambda done: done["out"])
 
@@ -85,48 +85,46 @@ def plain_term(word: Column) -> Column:
     return F.regexp_replace(F.lower(word), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
 
-def _neighbours(text: Column, spans: Column) -> Column:
-    """Each whole word near a finding, with the finding's value as its entity."""
-
-    def around(s: Column) -> Column:
-        low = F.greatest(s["start"] - NEAR, F.lit(0))
-        sides = [(low, s["start"] - low), (s["end"], F.lit(NEAR))]
-        return F.concat(
-            *[
-                F.transform(
-                    find(F.substring(text, a + 1, n), WORD, 4),
-                    lambda x, a=a: F.struct(
-                        s["value"].alias("entity"), plain_term(x["value"]).alias("term"), (x["start"] + a).alias("start"), (x["end"] + a).alias("end")
-                    ),
-                )
-                for a, n in sides
-            ]
-        )
+def _without(text: Column, spans: Column) -> Column:
+    """The text with findings blanked out; all other characters keep their places."""
+
+    def step(done: Column, s: Column) -> Column:
+        begin, end = F.greatest(done["at"], s["start"]), F.greatest(done["at"], s["end"])
+        gap = F.substring(text, done["at"] + 1, begin - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(gap, F.repeat(F.lit(" "), end - begin))).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rest = lambda d: F.concat(F.concat_ws("", d["out"]), F.substring(text, d["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
 
-    return F.filter(F.flatten(F.transform(spans, around)), lambda x: F.length(x["term"]) >= 3)
+def _terms(text: Column) -> Column:
+    return F.filter(F.array_distinct(F.transform(words(text), plain_term)), lambda t: F.length(t) >= 3)
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
-    """``entity, term`` pairs where the term gives at least ``share`` of the entity's information away.
+def disclosing_terms(found: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
+    """``_text, telling``: the terms of each text that give at least ``share`` of an entity's information in it away.
 
     Pairs must be seen in ``support`` different texts; below that the estimate is chance.
     """
-    near = found.where(F.size("near") > 0).select("_text", F.explode("near").alias("n")).select("_text", "n.entity", "n.term").distinct()
-    both = near.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
-    entities = near.select("entity", "_text").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    beside = near.select("term", "_text").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
     total = found.agg(F.count("*").cast("double")).scalar()
 
-    def tells_enough(n_term: str) -> Column:
-        gain = F.log2(total * F.col("n_both") / (F.col(n_term) * F.col("n_entity")))
-        return gain >= share * F.log2(total / F.col("n_entity"))
+    def tells_enough(n_both: str, n_entity: str) -> Column:
+        gain = F.log2(total * F.col(n_both) / (F.col("n_term") * F.col(n_entity)))
+        return (gain >= share * F.log2(total / F.col(n_entity))) & (F.col(n_both) >= support)
 
-    # a term is in at least as many documents as it stands beside entities in, which rules common words out early
-    pairs = stored(both.join(entities, "entity").join(beside, "term").where(tells_enough("n_near")), "pairs")
-    terms = stored(pairs.select("term").distinct(), "terms")
-    seen = texts.select(F.explode(F.array_distinct(F.transform(words(F.col("text")), plain_term))).alias("term"))
-    n_term = seen.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    return pairs.join(n_term, "term").where(tells_enough("n_term")).select("entity", "term")
+    n_term = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    holders = found.where(F.size("spans") > 0).dropDuplicates(["_text"])
+    held = holders.select("_text", F.explode(F.array_distinct("spans.value")).alias("entity"))
+    # entities that stand in the same texts have the same counts, so each such set is weighed once
+    sets = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("_text").alias("set"))
+    held = stored(held.join(sets, "entity").select("_text", "set", "n_entity").distinct(), "entity-sets")
+    most = held.groupBy("_text").agg(F.max("n_entity").alias("most"))
+    # a term too common for the most frequent entity of a text, even if always beside it, is too common for all
+    rare = holders.join(most, "_text").select("_text", "most", F.explode("terms").alias("term")).join(n_term, "term").where(tells_enough("most", "most"))
+    pairs = stored(rare.join(held, "_text").select("_text", "set", "n_entity", "term", "n_term"), "pairs")
+    telling = pairs.groupBy("set", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both")).where(tells_enough("n_both", "n_entity"))
+    return pairs.join(telling, ["set", "n_entity", "term"], "left_semi").groupBy("_text").agg(F.collect_set("term").alias("telling"))
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
@@ -136,18 +134,20 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("_key"), F.xxhash64("text").alias("_text"))
-    located = keyed.select("doc_id", "_key", "_text", bind(personal_data(F.col("text")), lambda s: F.struct(s.alias("spans"), _neighbours(F.col("text"), s).alias("near"))).alias("f"))
-    found = stored(located.select("doc_id", "_key", "_text", "f.*"), "findings")
-    pairs = stored(disclosing_terms(found, keyed), "disclosing")
-    marked = (
-        found.where(F.size("near") > 0)
-        .select("_key", F.explode("near").alias("n"))
-        .select("_key", "n.*")
-        .join(pairs, ["entity", "term"], "left_semi")
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value")))).alias("terms"))
+    located = keyed.select("doc_id", "_key", "_text", bind(personal_data(F.col("text")), lambda s: F.struct(s.alias("spans"), _without(F.col("text"), s).alias("rest"))).alias("f"))
+    rest = F.when(F.size("f.spans") > 0, F.col("f.rest"))
+    found = stored(located.select("doc_id", "_key", "_text", "f.spans", rest.alias("rest"), _terms(F.col("f.rest")).alias("terms")), "findings")
+    telling = stored(disclosing_terms(found), "disclosing")
+    marks = (
+        found.where(F.size("spans") > 0)
+        .select("_text", "rest")
+        .dropDuplicates(["_text"])
+        .join(telling, "_text")
+        .select("_text", find(F.col("rest"), WORD, 4, lambda w: F.array_contains("telling", plain_term(w))).alias("terms"))
     )
-    return found.select("doc_id", "_key", "spans").join(marked, "_key", "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPANS)))
+    named = F.transform("terms", lambda s: F.struct(s["start"], s["kind"], s["end"], plain_term(s["value"]).alias("value")))
+    marks = stored(marks.select("_text", named.alias("terms")), "marks")
+    return found.select("doc_id", "_key", "_text", "spans").join(marks, "_text", "left").select("doc_id", "_key", "spans", F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

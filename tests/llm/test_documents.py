@@ -118,6 +118,16 @@ def test_a_name_beside_an_address_discloses_it(spark):
     assert not any("Zebulon" in t or "@" in t for t in clean) and sum("of the day" in t for t in clean) == 45
 
 
+def test_a_name_far_from_an_address_is_removed_everywhere(spark):
+    # made-up people
+    filler = "plain words of the day " * 30
+    rows = [(i, f"Dear Zebulon, {filler} Zebulon! {filler} zeb@mail.example.org", "en", "s", 0) for i in range(5)]
+    rows += [(10 + i, f"{filler} number {i}", "en", "s", 0) for i in range(40)]
+    rows = [(i, f"{t} {i}", *rest) for i, t, *rest in rows]
+    clean = [r["text"] for r in disclosure.sanitise(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert not any("Zebulon" in t or "@" in t for t in clean) and all(filler in t for t in clean)
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "en", None if i % 5 == 4 else f"s{i % 5}", 0) for i in range(3000)]
     taken = mixing.mix(spark.createDataFrame(rows, SCHEMA)).toPandas()
