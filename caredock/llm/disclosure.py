@@ -107,13 +107,15 @@ def disclosing_terms(found: DataFrame, share: float = 0.8, support: int = 3) ->
 
     Pairs must be seen in ``support`` different texts; below that the estimate is chance.
     """
-    total = found.agg(F.count("*").cast("double")).scalar()
+    firsts = stored(found.groupBy("_text").agg(F.min("_row").alias("_row")).select("_row"), "distinct-texts")
+    total = firsts.agg(F.count("*").cast("double")).scalar()
 
     def tells_enough(n_both: str, n_entity: str) -> Column:
         gain = F.log2(total * F.col(n_both) / (F.col("n_term") * F.col(n_entity)))
         return (gain >= share * F.log2(total / F.col(n_entity))) & (F.col(n_both) >= support)
 
-    n_term = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    texts = found.select("_row", "terms").join(firsts, "_row", "left_semi")
+    n_term = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     holders = found.where(F.size("spans") > 0).dropDuplicates(["_text"])
     held = holders.select("_text", F.explode(F.array_distinct("spans.value")).alias("entity"))
     # entities that stand in the same texts have the same counts, so each such set is weighed once
@@ -136,7 +138,8 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("_key"), F.xxhash64("text").alias("_text"))
     located = keyed.select("doc_id", "_key", "_text", bind(personal_data(F.col("text")), lambda s: F.struct(s.alias("spans"), _without(F.col("text"), s).alias("rest"))).alias("f"))
     rest = F.when(F.size("f.spans") > 0, F.col("f.rest"))
-    found = stored(located.select("doc_id", "_key", "_text", "f.spans", rest.alias("rest"), _terms(F.col("f.rest")).alias("terms")), "findings")
+    columns = (F.monotonically_increasing_id().alias("_row"), "doc_id", "_key", "_text", "f.spans", rest.alias("rest"), _terms(F.col("f.rest")).alias("terms"))
+    found = stored(located.select(*columns), "findings")
     telling = stored(disclosing_terms(found), "disclosing")
     marks = (
         found.where(F.size("spans") > 0)

@@ -128,6 +128,14 @@ def test_a_name_far_from_an_address_is_removed_everywhere(spark):
     assert not any("Zebulon" in t or "@" in t for t in clean) and all(filler in t for t in clean)
 
 
+def test_copies_of_a_text_do_not_hide_a_name(spark):
+    # made-up people; one text is there 300 times
+    texts = [f"Zebulon wrote note{i} from zeb@mail.example.org" for i in range(3)]
+    rows = [(i, t, "en", "s", 0) for i, t in enumerate(texts + texts[:1] * 300 + [f"plain words number{i}" for i in range(700)])]
+    clean = disclosure.sanitise(spark.createDataFrame(rows, SCHEMA))
+    assert clean.where("text like '%Zebulon%'").count() == 0 and clean.where("text like 'plain words%'").count() == 700
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), "en", None if i % 5 == 4 else f"s{i % 5}", 0) for i in range(3000)]
     taken = mixing.mix(spark.createDataFrame(rows, SCHEMA)).toPandas()
