@@ -102,19 +102,22 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.transform(words(text), plain_term)), lambda t: F.length(t) >= 3)
 
 
-def disclosing_terms(found: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
+def disclosing_terms(found: DataFrame, share: float = 0.8) -> DataFrame:
     """``_text, telling``: the terms of each text that give at least ``share`` of an entity's information in it away.
 
-    Pairs must be seen in ``support`` different texts; below that the estimate is chance.
+    How surely a term points at an entity is estimated with one more text that holds the term without the entity. This
+    lowers the estimate most for terms seen in few texts, and lets values that occur in a single text be weighed too.
     """
     firsts = stored(found.groupBy("_text").agg(F.min("_row").alias("_row")).select("_row"), "distinct-texts")
     total = firsts.agg(F.count("*").cast("double")).scalar()
 
     def tells_enough(n_both: str, n_entity: str) -> Column:
-        gain = F.log2(total * F.col(n_both) / (F.col("n_term") * F.col(n_entity)))
-        return (gain >= share * F.log2(total / F.col(n_entity))) & (F.col(n_both) >= support)
+        gain = F.log2(total * F.col(n_both) / ((F.col("n_term") + 1) * F.col(n_entity)))
+        return gain >= share * F.log2(total / F.col(n_entity))
 
-    texts = found.select("_row", "terms").join(firsts, "_row", "left_semi")
+    # mostly far fewer than the texts, so that the terms needn't be shuffled to leave them out
+    copies = stored(found.select("_row").join(firsts, "_row", "left_anti"), "copies")
+    texts = found.select("_row", "terms").join(copies, "_row", "left_anti")
     n_term = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     holders = found.where(F.size("spans") > 0).dropDuplicates(["_text"])
     held = holders.select("_text", F.explode(F.array_distinct("spans.value")).alias("entity"))

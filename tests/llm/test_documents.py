@@ -128,6 +128,14 @@ def test_a_name_far_from_an_address_is_removed_everywhere(spark):
     assert not any("Zebulon" in t or "@" in t for t in clean) and all(filler in t for t in clean)
 
 
+def test_an_address_in_a_single_text_has_disclosing_terms(spark):
+    # made-up people
+    rows = [(0, "Zebulon wrote plain words from zeb@mail.example.org", "en", "s", 0)]
+    rows += [(i, f"plain words wrote from number {i % 50}", "en", "s", 0) for i in range(1, 200)]
+    clean = disclosure.sanitise(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 0").first()["text"]
+    assert clean == " wrote plain words from <EMAIL>"
+
+
 def test_copies_of_a_text_do_not_hide_a_name(spark):
     # made-up people; one text is there 300 times
     texts = [f"Zebulon wrote note{i} from zeb@mail.example.org" for i in range(3)]
