@@ -1,7 +1,8 @@
 """Licence scans by canonical digest lookup.
 
 A text is brought to a canonical form that ignores what licensors vary: case,
-punctuation, line breaks, copyright lines and equivalent spellings. The digest
+punctuation, line breaks, a leading title, copyright lines and equivalent
+spellings. The digest
 of the entire form is then joined to the digests of known licence texts. The
 whole document is looked up, and each of its lines that speaks of a licence, as
 notices usually stand on a line of their own.
@@ -66,9 +67,18 @@ SPELLINGS = {
 }
 
 
+# Lines that name the copyright holder; a wrapped sentence may also start with the word.
+COPYRIGHT = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?!\s+(?:holder|owner|law|licen[cs]e|interest|and|or|on|in|to)\b|\s+(?:holder|owner)s)|\(c\)|©|all rights reserved)"
+    r"(?![^\n]*\bnotice\b)[^\n]*$"
+)
+# A first line such as "The MIT License (MIT)", if text follows it.
+TITLE = r"\A[^\p{L}\p{N}]*+(?![^\n]*\b(?:under|licen[cs]ed)\b)[^\n]{0,60}\b(?:licen[cs]e|bsd)\b[^\p{L}\p{N}\n]*(?:\([^)\n]{1,40}\)[^\p{L}\p{N}\n]*)?\n(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])"
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, words only, one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved)(?![^\n]*\bnotice\b)[^\n]*$", " ")
+    """Lower case, no title or copyright lines, words only, one spelling."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), TITLE, " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for variant, form in SPELLINGS.items():
         plain = F.regexp_replace(plain, rf"\b{variant}", form)

@@ -162,6 +162,14 @@ def test_license_spellings(spark):
     assert got[0][0] == "MIT" and got[1] == (None, ["Apache-2.0"]) and got[2] == got[3] == (None, [])
 
 
+def test_licenses_with_a_title(spark):
+    known = dict(licenses.KNOWN[::-1])
+    titles = {"MIT": ["MIT License", "The MIT License (MIT)", "# MIT License"], "ISC": ["ISC License", "The ISC License"], "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License"]}
+    texts = [(name, f"{title}\n\nCopyright (c) 2020 A. Nobody\n\n" + known[name].replace(" COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")) for name in titles for title in titles[name]]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["license"] for r in licenses.scan_licenses(df).collect()} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_pieces_round_trip(docs):
     v = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     back = pieces.decode(pieces.encode(docs, v), v)
