@@ -4,8 +4,12 @@ A text is brought to a canonical form that ignores what licensors vary: case,
 punctuation, line breaks, a leading title, copyright lines and equivalent
 spellings. The digest
 of the entire form is then joined to the digests of known licence texts. The
-whole document is looked up, and each of its lines that speaks of a licence, as
-notices usually stand on a line of their own.
+whole document is looked up, and each of its lines and paragraphs that speaks of
+a licence, as notices and standard headers usually stand by themselves.
+
+Known texts come from a folder with one subfolder per licence, named by its
+identifier, that holds full texts and standard headers as text files. The folder
+``license_texts`` beside this module is used unless the caller names another.
 
 Defined cases: a null text, or one that canonicalises to nothing, has no
 licence. Repeated rows get the same answer. An empty table gives an empty result.
@@ -13,6 +17,8 @@ licence. Repeated rows get the same answer. An empty table gives an empty result
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +32,7 @@ _AS_IS = (
     "THIS SOFTWARE."
 )
 
-# Known texts and notices: (licence, text).
+# Short texts and one-line notices that are always known: (licence, text).
 KNOWN = [
     (
         "MIT",
@@ -89,12 +95,30 @@ def digest(text: Column) -> Column:
     return bind(canonical(text), lambda c: F.when(c != "", F.sha2(c, 256)))
 
 
-def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``doc_id, digest, license, notices``: the licence that the whole text is, and those its lines name."""
-    spark = docs.sparkSession
-    table = spark.createDataFrame(known, "license string, text string")
-    table = stored(table.select("license", digest(F.col("text")).alias("digest")).dropDuplicates(["digest"]), "known-licenses")
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("(?i)licen[cs]e|copying|permission"))
+def known_licenses(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """``license, text`` of all known texts, those of ``folder`` included."""
+    rows = list(KNOWN)
+    if folder is None:
+        rows += [(f.parent.name, f.read_text(encoding="utf-8")) for f in sorted(Path(__file__).with_name("license_texts").glob("*/*.txt"))]
+    table = spark.createDataFrame(rows, "license string, text string")
+    if folder is None:
+        return table
+    files = spark.read.text(f"{folder.rstrip('/')}/*/*.txt", wholetext=True)
+    return table.union(files.select(F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2)), "value"))
+
+
+def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``doc_id, digest, license, notices``: the licence that the whole text is, and those its lines and paragraphs name.
+
+    ``known`` has the columns ``license, text``.
+    """
+    known = known_licenses(docs.sparkSession) if known is None else known
+    # licences are published with and without the advice on how to apply them
+    terms = F.regexp_extract("text", r"(?s)\A.*\bEND OF TERMS AND CONDITIONS\b", 0)
+    table = known.select("license", F.explode(F.array("text", terms)).alias("text")).select("license", digest(F.col("text")).alias("digest"))
+    table = stored(table.where("digest is not null").groupBy("digest").agg(F.min("license").alias("license")), "known-licenses")
+    parts = F.concat(F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"))
+    lines = F.filter(F.array_distinct(parts), lambda x: x.rlike("(?i)licen[cs]e|copying|permission"))
     digests = docs.select("doc_id", digest(F.col("text")).alias("digest"), F.array_distinct(F.transform(lines, digest)).alias("lines"))
     units = stored(digests.withColumn("_row", F.monotonically_increasing_id()), "digests")
     named = (
@@ -110,6 +134,6 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> Data
     )
 
 
-def licenses_job(spark: SparkSession, root: str) -> DataFrame:
+def licenses_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Licences of every document: the one its entire text is, and the notices in it."""
-    return scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    return scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"), known_licenses(spark, folder))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -170,6 +171,27 @@ def test_licenses_with_a_title(spark):
     assert {r["doc_id"]: r["license"] for r in licenses.scan_licenses(df).collect()} == {i: name for i, (name, _) in enumerate(texts)}
 
 
+def test_full_texts_and_headers(spark, tmp_path):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    full = [f for f in sorted(folder.glob("*/*.txt")) if not f.name.startswith("header")]
+    header = """# Licensed under the Apache License, Version 2.0 (the "License"); you may not
+# use this file except in compliance with the License. You may obtain a copy of
+# the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import os"""
+    texts = [f.read_text() for f in full] + [header]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["license"], r["notices"]) for r in licenses.scan_licenses(df).collect()}
+    assert [got[i][0] for i in range(len(full))] == [f.parent.name for f in full]
+    assert got[len(full)] == (None, ["Apache-2.0"])
+    # a made-up licence in a folder of the caller's
+    (tmp_path / "Own 1.0").mkdir()
+    (tmp_path / "Own 1.0" / "text.txt").write_text("Use it as you like,\nbut keep this text.")
+    own = spark.createDataFrame([(1, "use it as you like, but\nkeep this text")], "doc_id long, text string")
+    assert licenses.scan_licenses(own, licenses.known_licenses(spark, str(tmp_path))).first()["license"] == "Own 1.0"
+
+
 def test_pieces_round_trip(docs):
     v = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     back = pieces.decode(pieces.encode(docs, v), v)
