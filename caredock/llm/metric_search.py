@@ -39,6 +39,7 @@ from caredock.llm.tables import read_table, stored
 
 EXACT = float(1 << 53)  # integers below this are exact as doubles
 SLACK = 1e-6  # bounds are loosened by this, as distances are rounded
+TOGETHER = 512  # queries that search a tree at the same time
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -65,69 +66,100 @@ class Page:
     """Entries below one routing vector, each with its distance to that vector."""
 
     to_parent: np.ndarray
-    rows: np.ndarray | None = None  # of a leaf: row numbers
+    ids: np.ndarray | None = None  # of a leaf: its rows, side by side
+    rows: np.ndarray | None = None
     routing: np.ndarray | None = None  # of an inner page: vectors, covering radii and pages
     radius: np.ndarray | None = None
     below: list[Page] | None = None
 
 
-def build(points: np.ndarray, page_rows: int = 256, fan: int = 16) -> Page:
-    """The M-tree over ``points``; its root's distances are to the first point."""
+def build(points: np.ndarray, ids: np.ndarray, page_rows: int = 1024, fan: int = 16) -> tuple[np.ndarray, Page]:
+    """The M-tree over ``points``: its routing vector and root page."""
     rng = np.random.default_rng(0)
 
     def page(rows: np.ndarray, parent: np.ndarray) -> Page:
         if len(rows) <= page_rows:
-            return Page(_distances(points[rows], parent[None])[:, 0], rows)
-        routing = points[rng.choice(rows, fan, replace=False)]
+            return Page(_distances(points[rows], parent[None])[:, 0], ids[rows], points[rows, :-1].copy())
+        parts = min(fan, -(-2 * len(rows) // page_rows))
+        routing = points[rng.choice(rows, parts, replace=False)]
         nearest = _distances(points[rows], routing).argmin(axis=1)
-        groups = [rows[nearest == k] for k in range(fan)]
+        groups = [rows[nearest == k] for k in range(parts)]
         if max(map(len, groups)) > 0.9 * len(rows):  # mostly equal vectors: deal them out evenly
-            groups = np.array_split(rows, fan)
+            groups = np.array_split(rows, parts)
             routing = points[[g[0] for g in groups]]
         kept = [k for k, g in enumerate(groups) if len(g)]
         routing, groups = routing[kept], [groups[k] for k in kept]
         radius = np.array([_distances(points[g], r[None]).max() for g, r in zip(groups, routing)])
-        return Page(_distances(routing, parent[None])[:, 0], None, routing, radius, [page(g, r) for g, r in zip(groups, routing)])
+        below = [page(g, r) for g, r in zip(groups, routing)]
+        return Page(_distances(routing, parent[None])[:, 0], routing=routing, radius=radius, below=below)
 
-    return page(np.arange(len(points)), points[0])
+    return points[0], page(np.arange(len(points)), points[0])
 
 
 def search(
-    root: Page, points: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, longest: float, k: int, floor: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best ``k`` rows that reach ``floor``, best first."""
-    square = query @ query + longest
+    tree: tuple[np.ndarray, Page], queries: np.ndarray, query_ids: np.ndarray, longest: float, k: int, floors: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the ids and scores of the best ``k`` rows that reach its floor, best first.
 
-    def reach(score: float) -> float:
-        return np.sqrt(max(square - 2 * score, 0)) * (1 + SLACK) + SLACK if np.isfinite(score) else np.inf
-
-    asked = np.append(query, 0.0)
-    found_ids, found, limit = np.zeros(0, np.int64), np.zeros(0), reach(floor)
-    waiting = [(0.0, 0, root, float(np.sqrt(((points[0] - asked) ** 2).sum())))]
+    Each query takes its pages nearest first; queries that have come to the same leaf are scored there together.
+    """
+    square = (queries**2).sum(axis=1) + longest
+    asked = np.column_stack([queries, np.zeros(len(queries))])
+    floors = floors.astype(float).copy()
+
+    def reach(q) -> np.ndarray:
+        away = np.sqrt(np.maximum(square[q] - 2 * np.maximum(floors[q], -longest - square[q]), 0))
+        return away * (1 + SLACK) + SLACK
+
+    limits = reach(np.arange(len(queries)))
+    found = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+    waiting = [[(0.0, 0, tree[1], d)] for d in _distances(asked, tree[0][None])[:, 0]]
+    active = range(len(queries))
     count = 1
-    while waiting and waiting[0][0] <= limit:
-        _, _, page, to_query = heapq.heappop(waiting)
-        if page.rows is None:
-            near = np.flatnonzero(np.abs(page.to_parent - to_query) - page.radius <= limit)
-            away = np.sqrt(((page.routing[near] - asked) ** 2).sum(axis=1))
-            for i, d in zip(near, away):
-                if d - page.radius[i] <= limit:
-                    heapq.heappush(waiting, (max(0.0, d - page.radius[i]), count, page.below[i], d))
-                    count += 1
-            continue
-        rows = page.rows[np.abs(page.to_parent - to_query) <= limit]
-        score = points[rows, :-1] @ query
-        good = score >= floor
-        rows, score = rows[good], score[good]
-        other = ids[rows] != query_id
-        if other.any():
-            found_ids, found = np.append(found_ids, ids[rows[other]]), np.append(found, score[other])
-            best = np.lexsort((found_ids, -found))[:k]
-            found_ids, found = found_ids[best], found[best]
-            if len(found) == k:
-                floor = found[-1]
-                limit = reach(floor)
-    return found_ids, found
+    while active:
+        leaves: dict[int, tuple[Page, list[int], list[float]]] = {}
+        for q in active:
+            heap, limit = waiting[q], limits[q]
+            while heap and heap[0][0] <= limit:
+                _, _, page, to_query = heapq.heappop(heap)
+                if not page.below:
+                    _, members, away = leaves.setdefault(id(page), (page, [], []))
+                    members.append(q)
+                    away.append(to_query)
+                    break
+                near = np.flatnonzero(np.abs(page.to_parent - to_query) - page.radius <= limit)
+                far = np.sqrt(((page.routing[near] - asked[q]) ** 2).sum(axis=1))
+                bounds = np.maximum(far - page.radius[near], 0)
+                for i, bound, d in zip(near.tolist(), bounds.tolist(), far.tolist()):
+                    if bound <= limit:
+                        heapq.heappush(heap, (bound, count, page.below[i], d))
+                        count += 1
+        for page, members, away in leaves.values():
+            _score(page, np.array(members), np.array(away), queries, query_ids, k, floors, limits, found)
+            limits[members] = reach(np.array(members))
+        active = [q for _, members, _ in leaves.values() for q in members]
+    return found
+
+
+def _score(page, members, away, queries, query_ids, k, floors, limits, found) -> None:
+    """Score a leaf's rows for the queries that have come to it, and keep each query's best."""
+    near = (np.abs(page.to_parent[:, None] - away) <= limits[members]).any(axis=1)
+    ids, rows = (page.ids, page.rows) if near.all() else (page.ids[near], page.rows[near])
+    if not len(rows):
+        return
+    score = rows @ queries[members].T
+    score[ids[:, None] == query_ids[members]] = -np.inf
+    wanted = floors[members]
+    if len(rows) > k and (fresh := np.isneginf(wanted)).any():
+        wanted[fresh] = np.partition(score[:, fresh], -k, axis=0)[-k]
+    which, row = np.nonzero(((score >= wanted) & np.isfinite(score)).T)
+    for m in np.unique(which):
+        mine, q = row[which == m], members[m]
+        all_ids, all_scores = np.append(found[q][0], ids[mine]), np.append(found[q][1], score[mine, m])
+        best = np.lexsort((all_ids, -all_scores))[:k]
+        found[q] = all_ids[best], all_scores[best]
+        if len(best) == k:
+            floors[q] = all_scores[best[-1]]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -147,7 +179,7 @@ def _answers(dealt: DataFrame, asked: DataFrame, tasks: int, longest: float, k:
     queries = asked.select("task", F.lit(True).alias("asks"), "vec_id", "vector", "floor")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held, tree, points, ids = None, [], None, None, None
+        task, held, tree = None, [], None
         for batch in batches:
             of, asks = batch.column("task").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((np.diff(of) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
@@ -165,15 +197,17 @@ def _answers(dealt: DataFrame, asked: DataFrame, tasks: int, longest: float, k:
                 if tree is None:
                     ids = np.concatenate([i for i, _ in held])
                     points = _on_sphere(np.concatenate([x for _, x in held]), longest)
-                    tree, held = build(points), []
+                    tree, held = build(points, ids), []
                 floors = part.column("floor").fill_null(-np.inf).to_numpy(zero_copy_only=False)
-                for query_id, query, floor in zip(part.column("vec_id").to_numpy(), _matrix(part.column("vector")), floors):
-                    near, score = search(tree, points, ids, query, query_id, longest, k, floor)
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(near), query_id)), pa.array(near), pa.array(score.astype(np.int64))],
-                            ["query_id", "vec_id", "score"],
-                        )
+                queries, query_ids = _matrix(part.column("vector")), part.column("vec_id").to_numpy()
+                for at in range(0, len(queries), TOGETHER):
+                    some = slice(at, at + TOGETHER)
+                    found = search(tree, queries[some], query_ids[some], longest, k, floors[some])
+                    near, score = (np.concatenate(x) for x in zip(*found))
+                    owner = np.repeat(query_ids[some], [len(i) for i, _ in found])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(owner), pa.array(near), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"]
+                    )
 
     together = rows.unionByName(queries).repartitionById(tasks, F.col("task")).sortWithinPartitions("task", "asks", "vec_id")
     return together.mapInArrow(answer, RESULT)

@@ -47,13 +47,21 @@ def test_pages_far_away_are_skipped():
     x = np.concatenate([rng.normal(size=(2000, 8)) * 0.05 + c for c in np.eye(8) * 10])
     longest = (x**2).sum(axis=1).max()
     points = np.column_stack([x, np.sqrt(longest - (x**2).sum(axis=1))])
-    tree, seen = ms.build(points), []
+    tree, computed = ms.build(points, np.arange(len(x))), []
 
     class Counted(np.ndarray):
-        def __getitem__(self, key):
-            seen.append(np.size(key[0]) if isinstance(key, tuple) else 0)
-            return np.asarray(self)[key]
+        def __matmul__(self, other):
+            computed.append(len(self))
+            return np.asarray(self) @ other
 
-    ids, _ = ms.search(tree, points.view(Counted), np.arange(len(x)), x[0], 0, longest, 5, -np.inf)
-    assert set(ids) == set([i for i in np.lexsort((np.arange(len(x)), -(x @ x[0]))) if i][:5])
-    assert sum(seen) < len(x) / 2
+    def count(page):
+        if page.below:
+            for p in page.below:
+                count(p)
+        else:
+            page.rows = page.rows.view(Counted)
+
+    count(tree[1])
+    ids = ms.search(tree, x[:1], np.array([0]), longest, 5, np.array([-np.inf]))[0][0]
+    assert list(ids) == [i for i in np.lexsort((np.arange(len(x)), -(x @ x[0]))) if i][:5]
+    assert sum(computed) < len(x) / 2
