@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert_last_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,3 +31,27 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     """
     batch = batch.select(*target.columns)
     return target.unionByName(batch.join(target.select(*keys), list(keys), "left_anti"))
+
+
+def row_changes(current: DataFrame, arrived: DataFrame, keys: list[str], replaced: Column, order: list[str]) -> DataFrame:
+    """Rows that go from a table (``_gone``) and rows that come, per key.
+
+    ``current`` holds the table's rows of the touched keys. Rows that are
+    ``replaced`` no longer count; of the others and the arrived rows, the first
+    by ``order`` is the key's row. One pass compares both states.
+    """
+    columns = [*order, *[c for c in arrived.columns if c not in order]]
+    row = F.struct(*columns)
+    both = current.select(*columns, F.lit(True).alias("_old")).unionByName(arrived.select(*columns, F.lit(False).alias("_old")))
+    states = both.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.max(F.when(F.col("_old"), row)).alias("was"), F.min(F.when(~(F.col("_old") & replaced), row)).alias("now")
+    )
+    moves = F.array(F.struct(F.lit(True).alias("_gone"), F.col("was").alias("row")), F.struct(F.lit(False).alias("_gone"), F.col("now").alias("row")))
+    changed = states.filter(~F.col("was").eqNullSafe(F.col("now"))).select(F.explode(moves).alias("m")).filter("m.row IS NOT NULL")
+    return changed.select("m._gone", *[F.col(f"m.row.{c}").alias(c) for c in arrived.columns])
+
+
+def rows_with_keys(df: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is among the touched ones; null is a key too."""
+    keys = touched.select(F.col(key).alias("_touched")).distinct()
+    return df.join(keys, df[key].eqNullSafe(keys["_touched"]), "left_semi")

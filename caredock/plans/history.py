@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from caredock.functions.dates import date_from_id
 from caredock.operators.history import asof_lookup, scd2_versions
+from caredock.operators.merge import row_changes, rows_with_keys
 from caredock.plans.facts import fact_patient_visits
+from caredock.schemas import FEED_SCHEMAS
 from caredock.sources.feeds import Feeds
+from caredock.sources.tables import COMPACT_AFTER, TableStore, stage_batches
 
 
 def scd2_patient_addresses(addresses: DataFrame) -> DataFrame:
@@ -59,45 +62,47 @@ FROM vf LEFT JOIN h ON vf.patient_id = h.patient_id AND h.valid_from <= vf.d
 
 # --- batch-by-batch merge into a stored history ---------------------------------
 
-def merge_address_batch(store, batch: DataFrame, step: str) -> None:
-    """Merge one batch of address changes into the stored Type 2 history.
+HISTORY_KEYS = ["patient_id", "valid_from"]
 
-    The batch is kept in the change log under its batch ids (a rerun
-    replaces it). Only the patients present in the batch are rebuilt, from
+
+def merge_address_batch(store: TableStore, batch: DataFrame, step: str) -> None:
+    """Merge address changes into the stored Type 2 history.
+
+    The rows are kept in the change log under their batch ids (a rerun
+    replaces them). Only the patients present in them are rebuilt, from
     their whole logged history, so late changes land in the right place.
+    Only versions that differ are written.
     """
-    from caredock.sources.tables import stage_batches
-
     spark = store.spark
     log_path = f"{store.root}/_address_log"
     stage_batches(batch, log_path, "batch_id")
-    touched = batch.select("patient_id").distinct()
-    log = spark.read.parquet(log_path)
-    rebuilt = scd2_patient_addresses(log.join(touched, "patient_id", "left_semi"))
+    touched = batch.select("patient_id")
+    log = spark.read.schema(FEED_SCHEMAS["address_changes"]).parquet(log_path)
+    rebuilt = scd2_patient_addresses(rows_with_keys(log, touched, "patient_id"))
     if store.has("address_history"):
-        current = store.read("address_history")
-        merged = current.join(touched, "patient_id", "left_anti").select(*current.columns).unionByName(rebuilt)
+        before = rows_with_keys(store.read("address_history"), touched, "patient_id")
+        changes = row_changes(before, rebuilt, HISTORY_KEYS, F.lit(True), HISTORY_KEYS)
+        path = store.write_changes("address_history", changes, HISTORY_KEYS)
     else:
-        merged = rebuilt
-    store.publish({"address_history": store.write_version("address_history", merged)}, step)
+        path = store.write_version("address_history", rebuilt)
+    store.publish({"address_history": path}, step)
+    store.compact(COMPACT_AFTER)
 
 
 def scd2_incremental(spark: SparkSession, addresses: DataFrame, store_root: str, per: str = "month") -> DataFrame:
     """Apply address batches in ascending arrival order; returns the final history.
 
-    ``per="batch"`` applies one arrival batch per step, ``per="month"``
-    one arrival month per step; both leave the same history after each
-    month. Steps already published are skipped on a restart.
+    ``per="batch"`` applies one arrival batch per step, ``per="month"`` the
+    batches of one arrival month; both leave the same history after each month.
+    Loaded batches are recorded by id, so a restart, or a batch that arrives in
+    a month already loaded, applies just what is missing.
     """
-    from caredock.sources.tables import TableStore
-
     store = TableStore(spark, store_root)
-    done = set(store.steps_done())
-    key = F.col("batch_id") if per == "batch" else (F.col("batch_id") / 100).cast("int")
-    steps = [r[0] for r in addresses.select(key.alias("k")).distinct().orderBy("k").collect()]
-    for k in steps:
-        step = f"{per}={k}"
-        if step in done:
-            continue
-        merge_address_batch(store, addresses.filter(key == k), step)
+    done = store.batches_done()
+    steps: dict[int, list[int]] = {}
+    for (batch,) in addresses.select("batch_id").distinct().orderBy("batch_id").collect():
+        if batch not in done:
+            steps.setdefault(batch if per == "batch" else batch // 100, []).append(batch)
+    for batches in steps.values():
+        merge_address_batch(store, addresses.filter(F.col("batch_id").isin(batches)), "batches=" + ",".join(map(str, batches)))
     return store.read("address_history")

@@ -16,7 +16,7 @@ from caredock.functions import age_band, alert_status, fold_case_accents, year_m
 from caredock.functions.dates import date_from_id
 from caredock.operators import last_per_key
 from caredock.plans import cleaning
-from caredock.plans.dimensions import dim_date_from_clean, dim_diagnosis, dim_patient, dim_supplier, dim_zip_code
+from caredock.plans.dimensions import dim_date_from_clean, dim_supplier, dim_zip_code
 from caredock.plans.facts import (
     DEFAULT_SNAPSHOT_DATE,
     fact_medication_demand,
@@ -160,6 +160,11 @@ def report_outbreak_by_region(fact_ob: DataFrame, dim_zip: DataFrame, dim_diag:
     return rows.groupBy("region", "diagnosis_code").agg(*_outbreak_sums())
 
 
+def _known_codes(clean_visits: DataFrame) -> DataFrame:
+    """The codes of the diagnosis dimension, without reading their descriptions."""
+    return clean_visits.select(F.col("diagnosis").alias("diagnosis_code")).filter(F.col("diagnosis_code").isNotNull()).distinct()
+
+
 def report_outbreak_visits_numeric_zip(clean_health: DataFrame, clean_visits: DataFrame) -> DataFrame:
     """Outbreak totals with zips keyed as integers, as a numeric column stores them.
 
@@ -168,16 +173,20 @@ def report_outbreak_visits_numeric_zip(clean_health: DataFrame, clean_visits: Da
     """
     numeric = clean_health.withColumn("zip_code", zip_as_number("zip_code"))
     fact = fact_outbreak(numeric, clean_visits)
-    return report_outbreak_visits(fact, dim_zip_code(numeric), dim_diagnosis(clean_visits))
+    return report_outbreak_visits(fact, dim_zip_code(numeric), _known_codes(clean_visits))
 
 
 # --- jobs -------------------------------------------------------------------
 
+PATIENT_GROUPS = ("age", "gender", "diagnosis")
+
+
 class _Built:
-    """Warehouse frames built from raw feeds, each defined once per job."""
+    """Warehouse frames built from raw feeds, each defined once per job, with the columns that reports use."""
 
-    def __init__(self, spark: SparkSession, root: str, share_visits: bool = False):
+    def __init__(self, spark: SparkSession, root: str, share_visits: bool = False, details: tuple[str, ...] = ("diagnosis",)):
         self.feeds = Feeds(spark, root)
+        self.details = list(details)
         self.share_visits = share_visits
         self._visits = None
         self._bills = None
@@ -187,7 +196,7 @@ class _Built:
     def clean_visits(self) -> DataFrame:
         # When it feeds a fact and dimensions of one report, it is computed once.
         if self._visits is None:
-            visits = cleaning.clean_visit_records(self.feeds.visits)
+            visits = cleaning.clean_visit_records(self.feeds.visits, self.details)
             self._visits = materialize(visits) if self.share_visits else visits
         return self._visits
 
@@ -203,11 +212,11 @@ class _Built:
 
     @property
     def dim_diag(self) -> DataFrame:
-        return dim_diagnosis(self.clean_visits)
+        return _known_codes(self.clean_visits)
 
     @property
     def dim_pat(self) -> DataFrame:
-        return dim_patient(self.clean_visits)
+        return self.clean_visits.filter(F.col("patient_id").isNotNull()).select("patient_id", "age", "gender")
 
     @property
     def clean_health(self) -> DataFrame:
@@ -233,17 +242,17 @@ class _Built:
 
 
 def report_treatment_cost_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root, share_visits=True)
+    b = _Built(spark, root, share_visits=True, details=PATIENT_GROUPS)
     return report_treatment_cost(b.fact_tc, b.dim_diag, b.dim_pat)
 
 
 def report_treatment_cost_ci_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root, share_visits=True)
+    b = _Built(spark, root, share_visits=True, details=PATIENT_GROUPS)
     return report_treatment_cost_ci(b.fact_tc, b.dim_diag, b.dim_pat)
 
 
 def report_cost_by_age_band_job(spark: SparkSession, root: str) -> DataFrame:
-    b = _Built(spark, root, share_visits=True)
+    b = _Built(spark, root, share_visits=True, details=PATIENT_GROUPS)
     return report_cost_by_age_band(b.fact_tc, b.dim_diag, b.dim_pat)
 
 

@@ -15,7 +15,8 @@ for the outbreak fact. "First row" rules are min-merges on ``_seq``, so
 applying batches one by one or several at once gives the same tables, and
 rerunning a batch changes nothing. A batch sent again with other rows replaces
 what it brought before: the keys it had decided are rebuilt from the staged
-batches. A step's tables are written before they
+batches. A step writes only the rows that go and come, so a day's batch leaves
+all earlier files as they are. Its changes are written before they
 are published, and the last published batch is recorded, so a stopped load
 restarts after its last completed batch.
 """
@@ -30,8 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredock.functions.dates import date_from_id
-from caredock.operators import check_foreign_key, check_unique, first_per_key, last_per_key
+from caredock.operators import check_foreign_key, check_unique
+from caredock.operators.merge import row_changes, rows_with_keys
 from caredock.plans import cleaning
 from caredock.plans.dimensions import (
     dim_date_from_clean,
@@ -51,7 +52,7 @@ from caredock.plans.facts import (
 )
 from caredock.functions import date_id, parse_valid_date
 from caredock.schemas import DIMENSION_KEYS, DIMENSIONS, FACTS, FEED_SCHEMAS, WAREHOUSE
-from caredock.sources.tables import TableStore, stage_batches
+from caredock.sources.tables import COMPACT_AFTER, TableStore, stage_batches
 
 LOAD_FEEDS = ["visit_records", "billing_records", "pharmacy_counts", "health_reports"]
 CLEAN_TABLES = ["_clean_visits", "_clean_bills", "_clean_pharmacy", "_clean_health"]
@@ -156,8 +157,7 @@ def _publish_in_order(store: TableStore, versions: dict[str, str], step: str, la
     then = {n: p for n, p in versions.items() if n not in DIMENSIONS}
     if first:
         store.publish(first, step + ":dimensions", last_batch)
-    if then:
-        store.publish(then, step, last_batch)
+    store.publish(then, step, last_batch)  # also records a step that changed nothing
 
 
 # --- full load ---------------------------------------------------------------
@@ -231,15 +231,22 @@ def batch_month(feed: str) -> F.Column:
     return k if feed == "pharmacy_counts" else (k / 100).cast("int")
 
 
-def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four cleaned feeds, each row with the batch it came in as ``_batch``."""
-    rows = {n: feeds[n].withColumn("_batch", batch_key(n)) for n in LOAD_FEEDS}
-    return {
-        "_clean_visits": cleaning.clean_visit_records(rows["visit_records"], [*cleaning.VISIT_DETAILS, "_batch"]),
-        "_clean_bills": cleaning.clean_billing(rows["billing_records"], ["_batch"]),
-        "_clean_pharmacy": cleaning.clean_pharmacy(rows["pharmacy_counts"], ["_batch"]),
-        "_clean_health": cleaning.clean_health_reports(rows["health_reports"], ["_batch"]),
+def clean_feed(feed: str, rows: DataFrame) -> DataFrame:
+    """One cleaned feed, each row with the batch it came in as ``_batch``."""
+    rows = rows.withColumn("_batch", batch_key(feed))
+    if feed == "visit_records":
+        return cleaning.clean_visit_records(rows, [*cleaning.VISIT_DETAILS, "_batch"])
+    clean = {
+        "billing_records": cleaning.clean_billing,
+        "pharmacy_counts": cleaning.clean_pharmacy,
+        "health_reports": cleaning.clean_health_reports,
     }
+    return clean[feed](rows, ["_batch"])
+
+
+def clean_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four cleaned feeds by their table names."""
+    return {table: clean_feed(feed, feeds[feed]) for table, feed in zip(CLEAN_TABLES, LOAD_FEEDS)}
 
 
 @dataclass
@@ -249,34 +256,106 @@ class StepResult:
     last_batch: int | None
 
 
-def _current_or(store: TableStore, name: str, fallback: DataFrame) -> DataFrame:
-    return store.read(name) if store.has(name) else fallback
+FIRST_ROW_KEYS = {"_clean_visits": "patient_id", "_clean_bills": "patient_id", "_clean_pharmacy": "medicine_name"}
+DAYS = {"_clean_visits": "visit_date", "_clean_bills": "billing_date", "_clean_health": "report_date"}
 
 
-def _changed(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows added, removed or altered between two versions, whatever batch they came in."""
-    old, new = old.select(*new.columns).drop("_batch"), new.drop("_batch")
-    return new.subtract(old).unionByName(old.subtract(new))
+def _feed_change(store: TableStore, name: str, rows: DataFrame, resent: list[int]) -> DataFrame:
+    """What the step's rows of one feed change in its cleaned table."""
+    feed, old = LOAD_FEEDS[CLEAN_TABLES.index(name)], store.read(name)
+    coming = clean_feed(feed, rows)
+    if name == "_clean_health":  # all valid reports stay; a batch replaces its own
+        batches = rows.select(batch_key(feed).alias("_batch"))
+        if resent:
+            batches = batches.unionByName(store.spark.createDataFrame([(b,) for b in resent], "_batch int"))
+        return row_changes(rows_with_keys(old, batches, "_batch"), coming, ["_seq"], F.lit(True), ["_seq"])
+    key = FIRST_ROW_KEYS[name]
+    touched, again = coming.select(key), F.lit(False)
+    if resent:
+        # Keys whose row came in a batch that is sent again are decided anew from all staged batches.
+        again = F.coalesce(F.col("_batch").isin(resent), F.lit(False))
+        undecided = old.filter(again).select(key)
+        staged = store.spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{store.root}/_staged/{feed}")
+        coming = coming.unionByName(rows_with_keys(clean_feed(feed, staged), undecided, key))
+        touched = touched.unionByName(undecided)
+    return row_changes(rows_with_keys(old, touched, key), coming, [key], again, ["_seq"])
 
 
-def _merge_first(old: DataFrame, new: DataFrame, received: DataFrame, key: str, resent: list[int]) -> DataFrame:
-    """The first row per key once ``new`` has arrived.
+class _Rebuild:
+    """The warehouse rows that a step's changed feed rows reach, built anew from the cleaned feeds.
 
-    Keys whose row came in a batch that is sent again are decided anew from
-    ``received``, the cleaned rows of all staged batches.
+    ``moved`` holds the rows that went and came in each feed that changed. Only touched
+    patients, codes, zips and days are read, and only tables that a changed feed reaches are built.
     """
-    if not resent:
-        return first_per_key(old.unionByName(new), [key])
-    replaced = F.coalesce(F.col("_batch").isin(resent), F.lit(False))
-    undecided = old.filter(replaced).select(F.col(key).alias("_key"))
-    again = received.join(undecided, received[key].eqNullSafe(undecided["_key"]), "left_semi")
-    return first_per_key(old.filter(~replaced).unionByName(new).unionByName(again), [key])
 
+    def __init__(self, store: TableStore, written: dict[str, str], moved: dict[str, DataFrame]):
+        self.store, self.written, self.moved = store, written, moved
+        reached = {
+            "dim_patient": ["_clean_visits"],
+            "dim_diagnosis": ["_clean_visits"],
+            "dim_date": list(DAYS),
+            "dim_zip_code": ["_clean_health"],
+            "fact_treatment_costs": ["_clean_visits", "_clean_bills"],
+            "fact_outbreak": ["_clean_visits", "_clean_health"],
+        }
+        self.sources = {name: [f for f in feeds if f in moved] for name, feeds in reached.items()}
+
+    def now(self, feed: str) -> DataFrame:
+        return self.store.read(feed, self.written.get(feed))
+
+    def _touched(self, table: str, column: str) -> DataFrame:
+        parts = [self.moved[f].select(F.col(DAYS[f] if column == "day" else column).alias(column)) for f in self.sources[table]]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return union.filter(F.col(column).isNotNull()).distinct()
+
+    def _on(self, feed: str, days: DataFrame) -> DataFrame:
+        return rows_with_keys(self.now(feed), days.withColumnRenamed("day", DAYS[feed]), DAYS[feed])
+
+    def change(self, table: str) -> DataFrame:
+        """Rows of ``table`` that go and come."""
+        if table == "dim_patient":
+            return self.moved["_clean_visits"].filter("patient_id IS NOT NULL").select("_gone", "patient_id", "name", "age", "gender")
+        if table == "dim_diagnosis":
+            column, touched = "diagnosis_code", self._touched(table, "diagnosis").withColumnRenamed("diagnosis", "diagnosis_code")
+            rows = dim_diagnosis(rows_with_keys(self.now("_clean_visits"), self._touched(table, "diagnosis"), "diagnosis"))
+        elif table == "dim_zip_code":
+            column, touched = "zip_code", self._touched(table, "zip_code")
+            rows = dim_zip_code(rows_with_keys(self.now("_clean_health"), touched, "zip_code"))
+        elif table == "fact_treatment_costs":
+            column, touched = "patient_id", self._touched(table, "patient_id")
+            rows = fact_treatment_costs(*[rows_with_keys(self.now(f), touched, "patient_id") for f in ("_clean_bills", "_clean_visits")])
+        else:
+            days = self._touched(table, "day")
+            column, touched = "date_id", days.select(date_id("day").alias("date_id"))
+            if table == "dim_date":
+                rows = dim_date_from_clean(*[self._on(f, days) for f in DAYS])
+            else:
+                rows = fact_outbreak(self._on("_clean_health", days), self._on("_clean_visits", days))
+        keys = list(WAREHOUSE[table].key)
+        return row_changes(rows_with_keys(self.store.read(table), touched, column), conform(table, rows), keys, F.lit(True), keys)
+
+
+def _stage(store: TableStore, new_rows: dict[str, DataFrame], resent: list[int]) -> None:
+    """Keep the step's raw rows under their batch ids."""
+
+    def task(feed: str, rows: DataFrame) -> Callable[[], None]:
+        rows = rows.withColumn("_batch", batch_key(feed))
+        if resent:  # an empty row, which cleaning rejects, lets a batch without rows replace its folder
+            marks = store.spark.createDataFrame([(b,) for b in resent], "_batch int")
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        return lambda: stage_batches(rows, f"{store.root}/_staged/{feed}", "_batch")
+
+    _in_parallel({feed: task(feed, rows) for feed, rows in new_rows.items()})
 
-def _replace_keys(old: DataFrame, rebuilt: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """``old`` without the touched keys, plus the rebuilt rows for them."""
-    kept = old.join(touched, keys, "left_anti").select(*old.columns)
-    return kept.unionByName(rebuilt.select(*old.columns))
+
+def _last_batch(new_rows: dict[str, DataFrame]) -> int | None:
+    keys = [rows.select(batch_key(feed).alias("k")) for feed, rows in new_rows.items() if feed != "pharmacy_counts"]
+    union = keys[0]
+    for k in keys[1:]:
+        union = union.unionByName(k)
+    return union.agg(F.max("k")).collect()[0][0]
 
 
 def prepare_step(
@@ -286,133 +365,66 @@ def prepare_step(
     snapshot_date: dt.date = DEFAULT_SNAPSHOT_DATE,
     resent: list[int] | None = None,
 ) -> StepResult:
-    """Stage a step's rows and write its new table versions, unpublished.
+    """Stage a step's rows and write what they change, unpublished.
 
-    ``resent`` names batches whose rows replace all that they brought before,
-    even if none are left.
+    The first step writes whole tables; later ones write the rows that go and
+    come, and leave every earlier file as it is. ``resent`` names batches whose
+    rows replace all that they brought before, even if none are left.
     """
     spark, resent = store.spark, resent or []
-
-    def stage(feed: str, rows: DataFrame) -> Callable[[], None]:
-        rows = rows.withColumn("_batch", batch_key(feed))
-        if resent:  # an empty row, which cleaning rejects, lets a batch without rows replace its folder
-            marks = spark.createDataFrame([(b,) for b in resent], "_batch int")
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        return lambda: stage_batches(rows, f"{store.root}/_staged/{feed}", "_batch")
-
-    _in_parallel({feed: stage(feed, rows) for feed, rows in new_rows.items()})
-    empty = clean_feeds({n: spark.createDataFrame([], FEED_SCHEMAS[n]) for n in LOAD_FEEDS})
-    old = {n: _current_or(store, n, empty[n]) for n in CLEAN_TABLES}
-
-    arrived = clean_feeds(new_rows)
-    received = clean_feeds({n: spark.read.schema(FEED_SCHEMAS[n]).parquet(f"{store.root}/_staged/{n}") for n in LOAD_FEEDS})
-    merged = {
-        name: _merge_first(old[name], arrived[name], received[name], key, resent)
-        for name, key in {"_clean_visits": "patient_id", "_clean_bills": "patient_id", "_clean_pharmacy": "medicine_name"}.items()
+    _stage(store, new_rows, resent)
+    if not all(store.has(name) for name in [*CLEAN_TABLES, *DIMENSIONS, *FACTS]):
+        versions = _write_versions(store, clean_feeds(new_rows))
+        clean = {n: store.written(versions[n]).drop("_batch") for n in CLEAN_TABLES}
+        versions |= _write_versions(store, build_tables(*clean.values(), snapshot_date), conform_names=True)
+        return StepResult(step, versions, _last_batch(new_rows))
+
+    feeds = {
+        name: (lambda name=name, feed=feed: store.write_changes(name, _feed_change(store, name, new_rows[feed], resent), ["_seq"]))
+        for name, feed in zip(CLEAN_TABLES, LOAD_FEEDS)
     }
-    batches = new_rows["health_reports"].select(batch_key("health_reports").alias("_batch"))
-    if resent:
-        batches = batches.unionByName(spark.createDataFrame([(b,) for b in resent], "_batch int"))
-    kept_health = old["_clean_health"].join(batches, "_batch", "left_anti").select(*old["_clean_health"].columns)
-    merged["_clean_health"] = kept_health.unionByName(arrived["_clean_health"])
-
-    versions = _write_versions(store, merged)
-    new = {n: spark.read.parquet(p) for n, p in versions.items()}
-
-    changed_visits = _changed(old["_clean_visits"], new["_clean_visits"])
-    changed_bills = _changed(old["_clean_bills"], new["_clean_bills"])
-    touched_patients = (
-        changed_visits.select("patient_id").unionByName(changed_bills.select("patient_id"))
-        .filter(F.col("patient_id").isNotNull())
-        .distinct()
-    )
-    touched_codes = changed_visits.select(F.col("diagnosis").alias("diagnosis_code")).filter(
-        F.col("diagnosis_code").isNotNull()
-    ).distinct()
-    health_changes = _changed(old["_clean_health"], new["_clean_health"])
-    touched_zips = health_changes.select("zip_code").filter(F.col("zip_code").isNotNull()).distinct()
-    touched_dates = (
-        changed_visits.select(date_id("visit_date").alias("date_id"))
-        .unionByName(health_changes.select(date_id("report_date").alias("date_id")))
-        .distinct()
-    )
-
-    # The touched keys are small; keep them once instead of recomputing the
-    # version comparison for every table that uses them.
-    touched_patients = touched_patients.cache()
-    touched_codes = touched_codes.cache()
-    touched_zips = touched_zips.cache()
-    touched_dates = touched_dates.cache()
-
-    cv, cb, cp, ch = (new[n].drop("_batch") for n in ("_clean_visits", "_clean_bills", "_clean_pharmacy", "_clean_health"))
-    full = build_tables(cv, cb, cp, ch, snapshot_date)
-    tables: dict[str, DataFrame] = {}
-    if all(store.has(name) for name in [*DIMENSIONS, *FACTS]):
-        tables["dim_patient"] = _replace_keys(
-            store.read("dim_patient"),
-            dim_patient(cv.join(touched_patients, "patient_id", "left_semi")),
-            touched_patients,
-            ["patient_id"],
-        )
-        tables["dim_diagnosis"] = _replace_keys(
-            store.read("dim_diagnosis"),
-            dim_diagnosis(cv.join(touched_codes.withColumnRenamed("diagnosis_code", "diagnosis"), "diagnosis", "left_semi")),
-            touched_codes,
-            ["diagnosis_code"],
-        )
-        tables["dim_zip_code"] = _replace_keys(
-            store.read("dim_zip_code"),
-            dim_zip_code(ch.join(touched_zips, "zip_code", "left_semi")),
-            touched_zips,
-            ["zip_code"],
-        )
-        tables["dim_medication"] = merge_medications(store.read("dim_medication"), cp).join(
-            cp.select(F.col("medicine_name").alias("medication_name")), "medication_name", "left_semi"
-        )
-        tables["fact_treatment_costs"] = _replace_keys(
-            store.read("fact_treatment_costs"),
-            fact_treatment_costs(
-                cb.join(touched_patients, "patient_id", "left_semi"), cv.join(touched_patients, "patient_id", "left_semi")
-            ),
-            touched_patients,
-            ["patient_id"],
-        )
-        day_of = date_from_id("date_id")
-        days = touched_dates.select(day_of.alias("_day"))
-        tables["fact_outbreak"] = _replace_keys(
-            store.read("fact_outbreak"),
-            fact_outbreak(
-                ch.join(days, ch["report_date"] == days["_day"], "left_semi"),
-                cv.join(days, cv["visit_date"] == days["_day"], "left_semi"),
-            ),
-            touched_dates,
-            ["date_id"],
-        )
-    else:
-        for name in ["dim_patient", "dim_diagnosis", "dim_zip_code", "dim_medication", "fact_treatment_costs", "fact_outbreak"]:
-            tables[name] = full[name]
-    # Small tables rebuilt whole from the cleaned feeds.
-    tables["dim_date"] = full["dim_date"]
-    tables["dim_supplier"] = full["dim_supplier"]
-    versions.update(_write_versions(store, tables, conform_names=True))
-    written_dates = spark.read.parquet(versions["dim_date"])
-    demand = fact_medication_demand(cp, written_dates, snapshot_date)
-    versions["fact_medication_demand"] = store.write_version("fact_medication_demand", conform("fact_medication_demand", demand))
-    for df in (touched_patients, touched_codes, touched_zips, touched_dates):
-        df.unpersist()
-    last = None
-    keys = [rows.select(batch_key(feed).alias("k")) for feed, rows in new_rows.items() if feed != "pharmacy_counts"]
-    if keys:
-        union = keys[0]
-        for k in keys[1:]:
-            union = union.unionByName(k)
-        last = union.agg(F.max("k")).collect()[0][0]
+    written = _in_parallel(feeds | {"last": lambda: _last_batch(new_rows)})
+    last = written.pop("last")
+    moved = _not_empty({name: store.written(path) for name, path in written.items()})
+    versions = {name: written[name] for name in moved}
+    rebuild = _Rebuild(store, versions, moved)
+    changed = [name for name, sources in rebuild.sources.items() if sources]
+    tasks = {name: (lambda name=name: store.write_changes(name, rebuild.change(name), WAREHOUSE[name].key)) for name in changed}
+    if "_clean_pharmacy" in moved:  # one row per medicine or supplier: these are written whole
+        stock = rebuild.now("_clean_pharmacy").drop("_batch")
+        names = stock.select(F.col("medicine_name").alias("medication_name"))
+        medicines = merge_medications(store.read("dim_medication"), stock).join(names, "medication_name", "left_semi")
+        tasks["dim_supplier"] = lambda: store.write_version("dim_supplier", conform("dim_supplier", dim_supplier(stock)))
+        tasks["dim_medication"] = lambda: store.write_version("dim_medication", conform("dim_medication", medicines))
+    tables = _in_parallel(tasks)
+    kept = _not_empty({name: store.written(tables[name]) for name in changed})
+    versions |= {name: path for name, path in tables.items() if name in kept or name not in changed}
+
+    day = F.col("full_date") == F.lit(snapshot_date)
+    if "_clean_pharmacy" in moved or ("dim_date" in kept and not kept["dim_date"].filter(day).isEmpty()):
+        dates = store.read("dim_date", versions.get("dim_date"))
+        stock = store.read("_clean_pharmacy", versions.get("_clean_pharmacy")).drop("_batch")
+        demand = fact_medication_demand(stock, dates, snapshot_date)
+        versions["fact_medication_demand"] = store.write_version("fact_medication_demand", conform("fact_medication_demand", demand))
     return StepResult(step, versions, last)
 
 
+def _not_empty(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The frames that have rows, found in one job."""
+    if not frames:
+        return {}
+    counts = None
+    for name, df in frames.items():
+        one = df.select(F.lit(name).alias("name"))
+        counts = one if counts is None else counts.unionByName(one)
+    found = {r["name"] for r in counts.distinct().collect()}
+    return {name: df for name, df in frames.items() if name in found}
+
+
 def publish_step(store: TableStore, result: StepResult) -> None:
     """Publish a prepared step: dimensions, then facts and internal tables."""
     _publish_in_order(store, result.versions, result.step, result.last_batch)
+    store.compact(COMPACT_AFTER)
 
 
 def apply_step(
@@ -426,10 +438,6 @@ def apply_step(
     publish_step(store, prepare_step(store, new_rows, step, snapshot_date, resent))
 
 
-def completed_steps(store: TableStore) -> set[str]:
-    return {s for s in store.steps_done() if not s.endswith(":dimensions")}
-
-
 def quarter_of(month: int) -> int:
     """The quarter (``yyyyQ``) of a ``yyyyMM`` month; rows without a month last."""
     if month == NULL_MONTH_BATCH:
@@ -468,11 +476,6 @@ def arrivals(feeds: dict[str, DataFrame]) -> dict[int, list[int]]:
     return found
 
 
-def completed_batches(store: TableStore) -> set[int]:
-    """Batches whose step was published in full; a step's name ends in its batches."""
-    return {int(b) for step in completed_steps(store) if "=" in step for b in step.partition("=")[2].split(",")}
-
-
 def incremental_load(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
@@ -489,7 +492,7 @@ def incremental_load(
     picked up by the next run. Returns the nine tables' row counts.
     """
     store = TableStore(spark, store_root)
-    done = completed_batches(store)
+    done = store.batches_done()
     groups: dict[int, list[int]] = {}
     for month, batches in arrivals(feeds).items():
         if months is None or month in months:

@@ -40,7 +40,9 @@ def create_tables(spark: SparkSession, database: str) -> None:
 
 def refresh_warehouse(spark: SparkSession, database: str, store: TableStore) -> list[str]:
     """Point every catalog table at its currently published version."""
-    current = store.current(refresh=True)
+    store.current(refresh=True)
+    store.compact()  # a catalog table reads one folder
+    current = store.current()
     existing = {t.name for t in spark.catalog.listTables(database)}
     done = []
     for name in WAREHOUSE:

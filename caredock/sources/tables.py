@@ -7,12 +7,19 @@ manifest append can publish several tables at once (dimensions and facts of
 one load), so readers see either the whole previous load or the whole new
 one, never a half-written table. Old versions stay until a user removes
 them, which also leaves earlier loads readable.
+
+A small load need not write a table anew. It can publish the rows it removed and
+added as a change on top of the current version, which leaves all earlier files
+as they are. Readers take the last state of every changed key; after
+``COMPACT_AFTER`` changes, :meth:`TableStore.compact` folds them into a new version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +33,12 @@ MANIFEST_SCHEMA = StructType(
         StructField("step", StringType(), True),
         StructField("last_batch", IntegerType(), True),
         StructField("published_at", TimestampType(), False),
+        StructField("change_keys", StringType(), True),  # of a change: the table's key columns
+        StructField("table_schema", StringType(), True),  # saves readers from inferring it
     ]
 )
+COMPACT_AFTER = 12
+STEP_ONLY = "_step"  # stands in the manifest for a step that published no table
 
 
 class TableStore:
@@ -37,6 +48,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, dict] | None = None
+        self._written: dict[str, tuple[str | None, str]] = {}  # path -> change keys, schema
 
     @property
     def manifest_path(self) -> str:
@@ -59,24 +71,65 @@ class TableStore:
         """
         if self._current is not None and not refresh:
             return self._current
-        latest: dict[str, dict] = {}
-        for row in self.manifest().collect():
-            entry = row.asDict()
-            name = entry["table_name"]
-            if name not in latest or entry["published_at"] >= latest[name]["published_at"]:
-                latest[name] = entry
-        self._current = latest
-        return latest
+        self._current = {}
+        for row in sorted(self.manifest().collect(), key=lambda r: r["published_at"]):
+            self._note(row.asDict())
+        return self._current
+
+    def _note(self, entry: dict) -> None:
+        name = entry["table_name"]
+        if entry["change_keys"]:
+            self._current[name]["changes"].append(entry)
+        else:
+            self._current[name] = entry | {"changes": []}
 
     def has(self, name: str) -> bool:
         return name in self.current()
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of a published table."""
+    def _scan(self, entries: list[dict]) -> DataFrame:
+        known = entries[0]["table_schema"]
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(known))) if known else self.spark.read
+        return reader.parquet(*[e["path"] for e in entries])
+
+    def read(self, name: str, change: str | None = None) -> DataFrame:
+        """A published table as it stands, or as it will once the written ``change`` is published."""
         entry = self.current().get(name)
         if entry is None:
             raise KeyError(f"table {name} has not been published in {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        changes = list(entry["changes"])
+        if change:
+            keys, schema = self._written[change]
+            changes.append({"path": change, "change_keys": keys, "table_schema": schema})
+        table = self._scan([entry])
+        if not changes:
+            return table
+        keys = changes[0]["change_keys"].split(",")
+        rest = [c for c in table.columns if c not in keys]
+        # Of one change's two rows for a key, the added one is its last state.
+        state = F.max_by(F.struct("_gone", *rest), F.struct("_change", ~F.col("_gone")))
+        last = self._scan(changes).groupBy(*keys).agg(state.alias("_last"))
+        added = last.filter(~F.col("_last._gone")).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+        return table.join(last.select(*keys), keys, "left_anti").select(*table.columns).unionByName(added)
+
+    def written(self, path: str) -> DataFrame:
+        """What this store wrote to ``path``, published or not."""
+        return self._scan([{"path": path, "table_schema": self._written[path][1]}])
+
+    def write_changes(self, name: str, changes: DataFrame, keys: Sequence[str]) -> str:
+        """Write removed and added rows, told apart by ``_gone``, as an unpublished change; returns its path.
+
+        ``keys`` identify a row of the table and are never null.
+        """
+        numbered = changes.withColumn("_change", F.lit(len(self.current()[name]["changes"])))
+        path = self.write_version(name, numbered)
+        self._written[path] = (",".join(keys), self._written[path][1])
+        return path
+
+    def compact(self, least: int = 1) -> None:
+        """Fold the changes of tables that have at least ``least`` of them into new versions."""
+        full = [n for n, e in self.current().items() if len(e["changes"]) >= least]
+        if full:
+            self.publish({n: self.write_version(n, self.read(n)) for n in full}, "compacted")
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new, unpublished version folder; returns its path."""
@@ -85,6 +138,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if not partition_by:
+            self._written[path] = (None, df.schema.json())
         return path
 
     def publish(
@@ -96,21 +151,19 @@ class TableStore:
     ) -> None:
         """Make the given versions current with one manifest append."""
         counts = counts or {}
+        self.current()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, path, counts.get(name), step, last_batch, now) for name, path in versions.items()]
+        rows = [
+            (name, path, counts.get(name), step, last_batch, now, *self._written.get(path, (None, None)))
+            for name, path in (versions or {STEP_ONLY: ""}).items()
+        ]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        current = self.current()
-        for name, path, count, step_name, batch, at in rows:
-            current[name] = {"table_name": name, "path": path, "row_count": count, "step": step_name,
-                             "last_batch": batch, "published_at": at}
+        for row in rows:
+            self._note(dict(zip(MANIFEST_SCHEMA.names, row)))
 
     def counts(self, names: list[str]) -> dict[str, int]:
         """Row counts of the current versions, computed in one job."""
-        current = self.current()
-        parts = [
-            self.spark.read.parquet(current[n]["path"]).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-            for n in names
-        ]
+        parts = [self.read(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n") for n in names]
         union = parts[0]
         for part in parts[1:]:
             union = union.unionByName(part)
@@ -121,6 +174,11 @@ class TableStore:
         rows = self.manifest().select("step", "published_at").distinct().orderBy("published_at").collect()
         return [r["step"] for r in rows]
 
+    def batches_done(self) -> set[int]:
+        """Batches whose step was published in full; a step's name ends in its batches."""
+        full = [s for s in self.steps_done() if "=" in s and not s.endswith(":dimensions")]
+        return {int(b) for step in full for b in step.partition("=")[2].split(",")}
+
 
 # --- layouts that let scans skip data ----------------------------------------
 

@@ -1,6 +1,7 @@
 """Full and incremental loads on small made-up feeds spanning three months."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
 import pytest
@@ -127,7 +128,7 @@ def test_restart_and_rerun(spark, feeds, full_store):
     store = TableStore(spark, root)
     # A stop: the next step is written but never published.
     warehouse.prepare_step(store, warehouse.step_rows(feeds, months[1]), f"month={months[1]}")
-    assert "month=" + str(months[1]) not in warehouse.completed_steps(TableStore(spark, root))
+    assert months[1] not in TableStore(spark, root).batches_done()
     warehouse.incremental_load(spark, feeds, root)
     warehouse.apply_batch(spark, feeds, root, 20250105)  # rerun a finished batch
     same_tables(TableStore(spark, full_store[0]), TableStore(spark, root))
@@ -181,3 +182,46 @@ def test_a_stop_between_publishes_and_late_batches_lose_nothing(spark, root_smal
     counts = {r[0]: r[1] for r in warehouse.incremental_load(spark, every, root).collect()}
     whole = {r[0]: r[1] for r in warehouse.load_warehouse(spark, every, str(tmp_path / "full")).collect()}
     assert counts == whole
+
+
+def _files(root):
+    return {p: p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*.parquet") if "_manifest" not in str(p)}
+
+
+def test_a_batch_leaves_earlier_files_as_they_are(spark, feeds):
+    root = scratch()
+    warehouse.incremental_load(spark, feeds, root, months=[202501, 202502])
+    before = _files(root)
+    late = {n: df.filter(warehouse.batch_key(n) == 20250301) for n, df in feeds.items()}
+    store = TableStore(spark, root)
+    warehouse.apply_step(store, late, "batch=20250301")
+    after = _files(root)
+    assert before.items() <= after.items()
+    # Patient 1's earlier record arrives: one patient, fact and diagnosis move, the medicines don't.
+    patient = store.current()["dim_patient"]["changes"]
+    assert [(r["patient_id"], r["_gone"]) for r in store.written(patient[-1]["path"]).orderBy(F.desc("_gone")).collect()] == [(1, True), (1, False)]
+    assert store.written(store.current()["fact_treatment_costs"]["changes"][-1]["path"]).count() == 2
+    assert not store.current()["dim_medication"]["changes"]
+    full = {r["patient_id"]: r["name"] for r in store.read("dim_patient").collect()}
+    store.compact()
+    assert not any(e["changes"] for e in TableStore(spark, root).current().values())
+    assert {r["patient_id"]: r["name"] for r in store.read("dim_patient").collect()} == full and full[1] == "Ann early"
+
+
+def test_a_stop_between_two_table_writes(spark, feeds, full_store, monkeypatch):
+    root = scratch()
+    warehouse.incremental_load(spark, feeds, root, months=[202501])
+    written = TableStore.write_changes
+
+    def stops(self, name, changes, keys):
+        if name == "fact_treatment_costs":
+            raise InterruptedError("stopped")
+        return written(self, name, changes, keys)
+
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "write_changes", stops)
+        with pytest.raises(InterruptedError):
+            warehouse.apply_batch(spark, feeds, root, 20250203)
+    assert TableStore(spark, root).read("dim_patient").count() == 2  # nothing of the stopped batch is visible
+    warehouse.incremental_load(spark, feeds, root)
+    same_tables(TableStore(spark, full_store[0]), TableStore(spark, root))
