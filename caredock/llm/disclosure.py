@@ -174,8 +174,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     rest = lambda d: F.concat(F.concat_ws("", d["out"]), F.substring("text", d["at"] + 1, F.length("text")))
     clean = F.when(F.col("_marks").isNull(), F.col("text")).otherwise(F.aggregate("_marks", start, step, rest))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return keyed.join(marks.hint("merge"), "_key", "left").withColumn("text", clean).select(*docs.columns)
+    # The whole row travels as one value, so that its own columns may have any name.
+    keyed = docs.select(F.struct("*").alias("_doc"), "text", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("_key"))
+    marked = keyed.join(marks.hint("merge"), "_key", "left")
+    return marked.select(*[clean.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def disclosures_job(spark: SparkSession, root: str) -> DataFrame:

@@ -253,3 +253,15 @@ def test_empty_tables_and_clashing_columns(docs, name):
     assert OPERATORS[name](docs.limit(0)).count() == 0
     clashing = docs.limit(5).withColumns({c: F.lit(1) for c in ("n_words", "_key", "id", "size", "copies", "target", "kept", "digest")})
     OPERATORS[name](clashing).count()
+
+
+@pytest.mark.parametrize(
+    "keep", [host_quality.keep_good_documents, near_duplicates.keep_one_of_each, disclosure.sanitise, mixing.mixed_documents]
+)
+def test_other_columns_keep_their_values(docs, keep):
+    names = ["n_words", "_key", "_doc", "_marks", "_text", "id", "size", "copies", "target", "kept", "digest", "terms"]
+    clashing = docs.withColumns({c: F.concat(F.lit(f"{c} "), F.col("doc_id")) for c in names})
+    got = keep(clashing)
+    assert got.columns == clashing.columns
+    rows = got.collect()
+    assert rows and all(r[c] == f"{c} {r['doc_id']}" for r in rows for c in names)
