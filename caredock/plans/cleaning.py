@@ -126,12 +126,16 @@ def conform_billing_types(bills: DataFrame) -> DataFrame:
 
 # --- pharmacy ---------------------------------------------------------------
 
-def complete_pharmacy(pharmacy: DataFrame) -> DataFrame:
-    """Pharmacy counts with every required field present (blank text counts)."""
+def complete_row() -> F.Column:
+    """Whether a pharmacy count has every required field (blank text counts)."""
     cond = F.lit(True)
     for c in PHARMACY_REQUIRED:
         cond = cond & F.col(c).isNotNull()
-    return pharmacy.filter(cond)
+    return cond
+
+
+def complete_pharmacy(pharmacy: DataFrame) -> DataFrame:
+    return pharmacy.filter(complete_row())
 
 
 def clean_pharmacy(pharmacy: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -212,7 +216,7 @@ def rejected_rows(
     complete = complete_pharmacy(pharmacy)
     p_kept = kept.get("pharmacy_counts", None)
     p_kept = (p_kept if p_kept is not None else clean_pharmacy(pharmacy)).select("_seq")
-    out.append(tag(pharmacy.join(complete.select("_seq"), "_seq", "left_anti"), "pharmacy_counts", F.lit("incomplete")))
+    out.append(tag(pharmacy.filter(~complete_row()), "pharmacy_counts", F.lit("incomplete")))
     out.append(tag(complete.join(p_kept, "_seq", "left_anti"), "pharmacy_counts", F.lit("duplicate_key")))
 
     out.append(tag(rejected_health_reports(health), "health_reports", F.lit("invalid_date")))
@@ -297,8 +301,12 @@ def clean_pharmacy_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_pharmacy(Feeds(spark, root).pharmacy)
 
 
-def clean_health_reports_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_health_reports(Feeds(spark, root).health)
+def clean_health_reports_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The kept reports; those rejected for their date are stored with raw values as ``rejected_health_reports`` under ``out``."""
+    health = Feeds(spark, root).health
+    store = TableStore(spark, out or new_work_dir(spark, "health-reports"))
+    store.publish({"rejected_health_reports": store.write_version("rejected_health_reports", rejected_health_reports(health))}, "rejected")
+    return clean_health_reports(health)
 
 
 def conform_billing_types_job(spark: SparkSession, root: str) -> DataFrame:

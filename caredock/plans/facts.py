@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caredock.functions import date_id, parse_valid_date
 from caredock.functions.dates import date_from_id
 from caredock.plans import cleaning
-from caredock.plans.dimensions import dim_date_from_clean
+from caredock.plans.dimensions import calendar, dim_date_from_clean
 from caredock.plans.sql_snippets import (
     DATE_ID,
     clean_bills_cte,
@@ -26,7 +26,9 @@ from caredock.plans.sql_snippets import (
     typed_bills_cte,
     visits_fact_cte,
 )
+from caredock.session import new_work_dir
 from caredock.sources.feeds import Feeds
+from caredock.sources.tables import TableStore
 
 DEFAULT_SNAPSHOT_DATE = dt.date(2025, 1, 1)
 
@@ -119,19 +121,21 @@ def fact_billing(bills: DataFrame, dim_patients: DataFrame) -> DataFrame:
     )
 
 
-def visit_dates(visits: DataFrame) -> DataFrame:
-    """The dates the visits fact adds to the date dimension."""
-    return cleaning.valid_visits(visits).select(F.col("visit_date").alias("full_date")).distinct()
+def store_dated_fact(store: TableStore, name: str, fact: DataFrame) -> DataFrame:
+    """Publish a fact and add its dates to the store's date dimension; returns the stored fact.
 
-
-def billing_dates(bills: DataFrame, dim_patients: DataFrame) -> DataFrame:
-    """The dates the billing fact adds to the date dimension."""
-    return (
-        fact_billing(bills, dim_patients)
-        .select("date_id")
-        .distinct()
-        .select(date_from_id("date_id").alias("full_date"))
-    )
+    The dimension is published first, so no reader meets a fact with an unknown date.
+    """
+    path = store.write_version(name, fact)
+    dates = calendar(store.written(path).select("date_id").distinct().select(date_from_id("date_id").alias("full_date")))
+    if store.has("dim_date"):
+        new = dates.join(store.read("dim_date").select("date_id"), "date_id", "left_anti").select(*dates.columns)
+        added = store.write_changes("dim_date", new.withColumn("_gone", F.lit(False)), ["date_id"])
+    else:
+        added = store.write_version("dim_date", dates)
+    store.publish({"dim_date": added}, f"{name}:dimensions")
+    store.publish({name: path}, name)
+    return store.read(name)
 
 
 # --- jobs -------------------------------------------------------------------
@@ -158,13 +162,17 @@ def fact_outbreak_job(spark: SparkSession, root: str) -> DataFrame:
     return fact_outbreak(cleaning.clean_health_reports(feeds.health), cleaning.clean_visit_records(feeds.visits, ["diagnosis"]))
 
 
-def fact_patient_visits_job(spark: SparkSession, root: str) -> DataFrame:
-    return fact_patient_visits(Feeds(spark, root).visits)
+def fact_patient_visits_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the visits fact and its dates under ``out``."""
+    store = TableStore(spark, out or new_work_dir(spark, "visits-fact"))
+    return store_dated_fact(store, "fact_patient_visits", fact_patient_visits(Feeds(spark, root).visits))
 
 
-def fact_billing_job(spark: SparkSession, root: str) -> DataFrame:
+def fact_billing_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the billing fact and its dates under ``out``."""
     feeds = Feeds(spark, root)
-    return fact_billing(feeds.bills, cleaning.known_patients(feeds.visits))
+    store = TableStore(spark, out or new_work_dir(spark, "billing-fact"))
+    return store_dated_fact(store, "fact_billing", fact_billing(feeds.bills, cleaning.known_patients(feeds.visits)))
 
 
 # --- expected-result SQL ----------------------------------------------------------

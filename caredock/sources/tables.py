@@ -225,7 +225,7 @@ def write_clustered(
     Parquet keeps min/max statistics per row group and, for the listed
     columns, bloom filters, so lookups on the keys skip most files.
     """
-    n = files or df.sparkSession.sparkContext.defaultParallelism
+    n = files or file_count(df)
     cols = [*keys, tiebreak]
     writer = (
         df.repartitionByRange(n, *cols)
@@ -238,6 +238,44 @@ def write_clustered(
     writer.parquet(path)
 
 
+def file_count(df: DataFrame, rows_per_file: int = 1_000_000, least: int = 64) -> int:
+    """Files for a table of this many rows; always enough for lookups to skip most."""
+    return max(least, -(-df.count() // rows_per_file))
+
+
+def write_curve_ordered(
+    df: DataFrame, path: str, keys: list[str], tiebreak: str = "_seq", files: int | None = None, bits: int = 4, sample_rows: int = 20_000
+) -> None:
+    """Write ``df`` once so that a lookup on any one of ``keys`` skips most files.
+
+    Every key is cut into up to ``2 ** bits`` ranges of like size, with bounds taken
+    from about ``sample_rows`` rows chosen by hash. The ranges' numbers, bit by bit
+    in turn, give each row its place on a Z-shaped curve through all keys. A file
+    holds a piece of the curve, and so a narrow span of every key, which Parquet
+    records as minimum and maximum. Bloom filters rule out further files. A value
+    that holds many rows has a range of its own and still spreads over the
+    curve by its other keys. Null comes first.
+    """
+    rows = df.count()
+    chosen = F.pmod(F.xxhash64(tiebreak), F.lit(1_000_000)) < F.lit(1e6 * sample_rows / max(rows, 1))
+    sample = df.filter(chosen).select(*keys).limit(2 * sample_rows).collect()
+    place = F.lit(0)
+    for k, key in enumerate(keys):
+        values = sorted(r[k] for r in sample if r[k] is not None)
+        bounds = sorted({values[i * len(values) >> bits] for i in range(1, 1 << bits)}) if values else []
+        number = F.lit(0)
+        for bound in bounds:
+            number = number + F.coalesce((F.col(key) >= F.lit(bound)).cast("int"), F.lit(0))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(keys) + k)
+    n = files or max(64, -(-rows // 1_000_000))
+    order = ["_place", *keys, tiebreak]
+    writer = df.withColumn("_place", place).repartitionByRange(n, *order).sortWithinPartitions(*order).drop("_place").write.mode("errorifexists")
+    for key in keys:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    writer.parquet(path)
+
+
 def append_batch(df: DataFrame, path: str, batch_col: str, batch_value: int) -> None:
     """Add one load batch to a stored table without rewriting the others.
 

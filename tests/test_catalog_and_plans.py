@@ -7,6 +7,7 @@ import pytest
 
 from caredock.plans import analytics, cleaning, facts, history, lookups, reports, warehouse
 from caredock.sources.catalog import create_warehouse, drop_warehouse, refresh_warehouse
+from caredock.sources.feeds import Feeds
 from caredock.sources.tables import TableStore
 from tests.feeds import golden
 
@@ -68,5 +69,8 @@ def test_dedup_combines_before_the_shuffle(spark, root_small):
 
 
 def test_scans_read_only_needed_columns(spark, root_small):
-    plan = facts.fact_patient_visits_job(spark, root_small)._jdf.queryExecution().executedPlan().toString()
+    plan = facts.fact_patient_visits(Feeds(spark, root_small).visits)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<_seq:bigint,patient_id:bigint,diagnosis:string,visit_date:string>" in plan
+    built = reports._Built(spark, root_small, details=reports.PATIENT_GROUPS)
+    plan = reports.report_treatment_cost(built.fact_tc, built.dim_diag, built.dim_pat)._jdf.queryExecution().executedPlan().toString()
+    assert "name:string" not in plan and "diagnosis_description" not in plan

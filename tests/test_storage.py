@@ -2,13 +2,14 @@
 
 import glob
 import os
+import pathlib
 import tempfile
 import uuid
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from caredock.plans import storage
+from caredock.plans import cleaning, facts, storage
 from caredock.plans.facts import fact_patient_visits
 from caredock.schemas import FEED_SCHEMAS
 from caredock.sources import jdbc
@@ -111,3 +112,44 @@ def test_store_publishes_only_finished_versions(spark):
     store.publish({"t": path}, "one")
     assert store.read("t").count() == 1
     assert TableStore(spark, store.root).current()["t"]["path"] == path
+
+
+def _files_that_may_hold(path, column, value):
+    """Share of the files whose recorded minimum and maximum admit the value."""
+    held = []
+    for file in pathlib.Path(path).glob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        at = meta.schema.names.index(column)
+        stats = [meta.row_group(g).column(at).statistics for g in range(meta.num_row_groups)]
+        held.append(any(s.has_min_max and s.min <= value <= s.max for s in stats))
+    return sum(held) / len(held)
+
+
+def test_lookups_by_any_key_skip_most_files(spark, root_mid):
+    fact = facts.fact_patient_visits(Feeds(spark, root_mid).visits)
+    path = os.path.join(scratch(), "lookups")
+    back = storage.index_visits_for_lookups(fact, path)
+    assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
+    for column in storage.LOOKUP_KEYS:
+        counts = fact.filter(fact[column].isNotNull()).groupBy(column).count().orderBy("count", column).collect()
+        usual = [r[0] for r in counts[: len(counts) * 3 // 4 : max(1, len(counts) // 12)]]
+        shares = [_files_that_may_hold(path, column, v) for v in usual]
+        assert sum(shares) / len(shares) < 0.5, (column, shares)
+        assert back.filter(back[column] == usual[0]).count() == fact.filter(fact[column] == usual[0]).count()
+
+
+def test_stored_facts_bring_their_dates(spark, root_small):
+    root = scratch()
+    visits, bills = facts.fact_patient_visits_job(spark, root_small, root), facts.fact_billing_job(spark, root_small, root)
+    dates = TableStore(spark, root).read("dim_date")
+    both = visits.select("date_id").union(bills.select("date_id")).distinct()
+    assert dates.select("date_id").exceptAll(both).count() == 0 and both.exceptAll(dates.select("date_id")).count() == 0
+
+
+def test_rejected_health_reports_are_delivered(spark, root_small):
+    root = scratch()
+    kept = cleaning.clean_health_reports_job(spark, root_small, root)
+    rejected, raw = TableStore(spark, root).read("rejected_health_reports"), Feeds(spark, root_small).health
+    assert rejected.count() > 0 and rejected.exceptAll(raw).count() == 0
+    assert kept.select("_seq").union(rejected.select("_seq")).exceptAll(raw.select("_seq")).count() == 0
+    assert kept.count() + rejected.count() == raw.count()
