@@ -104,6 +104,21 @@ def test_jdbc_write_and_range_read(spark):
     assert [r[0] for r in tables] == ["T"]  # no staging table left behind
 
 
+def test_a_repeated_task_inserts_its_rows_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = spark.createDataFrame([(i % 10, i % 3) for i in range(90)], "id long, k int").repartition(3)  # with equal rows
+    jdbc.execute_ddl(spark, url, ["CREATE TABLE t (id BIGINT, k INTEGER)", f"CREATE TABLE s (id BIGINT, k INTEGER, {jdbc.LOAD_COLUMNS})"], props)
+    rows = jdbc.numbered_rows(df)
+    jdbc.insert_rows(rows, url, "s", props, 3, 100)
+    jdbc.insert_rows(rows.filter("load_row < 20"), url, "s", props, 1, 100)  # the first partition's task runs again
+    assert spark.read.jdbc(url, "s", properties=props).count() == 110
+    jdbc.execute_ddl(spark, url, jdbc.publishing("s", "t", ["id", "k"]), props)
+    back = spark.read.jdbc(url, "t", properties=props).toDF("id", "k")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    assert jdbc.table_exists(spark, url, "T", props) and not jdbc.table_exists(spark, url, "s", props)
+
+
 def test_store_publishes_only_finished_versions(spark):
     store = TableStore(spark, scratch())
     df = spark.createDataFrame([(1,)], "x int")
