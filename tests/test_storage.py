@@ -119,6 +119,20 @@ def test_a_repeated_task_inserts_its_rows_once(spark):
     assert jdbc.table_exists(spark, url, "T", props) and not jdbc.table_exists(spark, url, "s", props)
 
 
+def test_readers_get_like_shares_of_a_crowded_column(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    crowded = [(5_000_000_000 + i,) for i in range(2000)]  # half of the rows lie close together
+    rows = crowded + [(i * 7_000_003 - 10**9,) for i in range(1990)] + [(None,)] * 10
+    df = spark.createDataFrame(rows, "id long")
+    jdbc.write_table(df, url, "t", props, partitions=2)
+    back = jdbc.read_query(spark, url, "SELECT id FROM t", props, "id", partitions=8)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    shares = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < 2 * len(rows) / 8
+    assert jdbc.read_query(spark, url, "SELECT id FROM t WHERE id IS NULL", props, "id").count() == 10
+
+
 def test_store_publishes_only_finished_versions(spark):
     store = TableStore(spark, scratch())
     df = spark.createDataFrame([(1,)], "x int")
