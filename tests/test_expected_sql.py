@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from caredock.plans import analytics, cleaning, dimensions, facts, history, lookups, reports, storage
+from caredock.plans import analytics, cleaning, dimensions, dispensing, facts, history, lookups, reports, storage
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -75,6 +75,8 @@ CASES = {
     "feed_null_profile": (analytics.feed_null_profile_job, analytics.FEED_NULL_PROFILE_SQL),
     "visits_on_day_sql": (lookups.visits_on_day_sql_job, lookups.VISITS_ON_DAY_REFERENCE_SQL),
     "scd2_patient_addresses": (history.scd2_patient_addresses_job, history.SCD2_PATIENT_ADDRESSES_SQL),
+    "fact_pharmacy_dispensing": (dispensing.fact_pharmacy_dispensing_job, dispensing.FACT_PHARMACY_DISPENSING_SQL),
+    "report_demand_drivers": (dispensing.report_demand_drivers_job, dispensing.REPORT_DEMAND_DRIVERS_SQL),
     "visits_with_address_asof": (history.visits_with_address_asof_job, history.VISITS_WITH_ADDRESS_ASOF_SQL),
 }
 
