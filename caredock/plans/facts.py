@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caredock.functions import date_id, parse_valid_date
+from caredock.functions import date_id
 from caredock.functions.dates import date_from_id
 from caredock.plans import cleaning
 from caredock.plans.dimensions import calendar, dim_date_from_clean

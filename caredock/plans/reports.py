@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredock.functions import age_band, alert_status, fold_case_accents, year_month, zip_as_number
-from caredock.functions.dates import date_from_id
-from caredock.operators import last_per_key
 from caredock.plans import cleaning
 from caredock.plans.dimensions import dim_date_from_clean, dim_supplier, dim_zip_code
 from caredock.plans.facts import (

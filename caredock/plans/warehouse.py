@@ -45,7 +45,6 @@ from caredock.plans.dimensions import (
 )
 from caredock.plans.facts import (
     DEFAULT_SNAPSHOT_DATE,
-    daily_visit_groups,
     fact_medication_demand,
     fact_outbreak,
     fact_treatment_costs,
