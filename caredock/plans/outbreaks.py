@@ -1,14 +1,19 @@
 """How hospital visits follow reported cases: days later, and within a region.
 
-Both reports need only sums for their coefficients. Visits are reduced to one
+The reports need only sums for their coefficients. Visits are reduced to one
 row per series and day first, and a day without visits adds nothing to the
 sums that involve visits, so no grid of diagnoses and days is built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from caredock.functions.dates import date_from_id
 from caredock.plans import cleaning
@@ -20,6 +25,7 @@ from caredock.sources.feeds import Feeds
 
 EXACT = "decimal(38,0)"
 CASES = ("flu_cases", "covid_cases")
+SAME_R = 1e-9  # coefficients closer than this are equal
 
 
 def _correlate(visits: DataFrame, cases: DataFrame, series: str, how: str) -> DataFrame:
@@ -77,10 +83,10 @@ def report_outbreak_correlation_lagged(fact_visits: DataFrame, clean_health: Dat
     return _correlate(visits, earlier, "lag_days", "left").select("diagnosis_code", "lag_days", "days", "r_flu", "r_covid")
 
 
-def report_local_outbreaks(
+def _local_series(
     fact_visits: DataFrame, visit_hospitals: DataFrame, hospitals: DataFrame, clean_health: DataFrame
-) -> DataFrame:
-    """Correlation of a region's daily cases with visits to that region's own hospitals."""
+) -> tuple[DataFrame, DataFrame]:
+    """Daily visits ``x`` per region and diagnosis at the region's hospitals, and the region's daily cases."""
     regions = hospitals.filter(F.col("region").isNotNull()).select("hospital_id", "region")
     visits = (
         fact_visits.filter(F.col("diagnosis_code").isNotNull())
@@ -96,7 +102,84 @@ def report_local_outbreaks(
         .filter(F.col("region").isNotNull())
         .select("region", F.col("report_date").alias("day"), *CASES)
     )
-    return _correlate(visits, cases, "region", "inner")
+    return visits, cases
+
+
+def report_local_outbreaks(
+    fact_visits: DataFrame, visit_hospitals: DataFrame, hospitals: DataFrame, clean_health: DataFrame
+) -> DataFrame:
+    """Correlation of a region's daily cases with visits to that region's own hospitals."""
+    return _correlate(*_local_series(fact_visits, visit_hospitals, hospitals, clean_health), "region", "inner")
+
+
+def shifts_as_strong(visits: np.ndarray, cases: np.ndarray, r: float) -> int:
+    """For how many shifts of the cases, from the end back to the start, the absolute r is at least that of ``r``.
+
+    One Fourier transform gives the products of all shifts at once.
+    """
+    x, y = visits - visits.mean(), cases - cases.mean()
+    together = np.fft.irfft(np.fft.rfft(x) * np.conj(np.fft.rfft(y)), len(x))
+    shifted = np.abs(together[1:]) / np.sqrt((x @ x) * (y @ y))
+    return int((shifted > abs(r) - SAME_R).sum())
+
+
+@F.pandas_udf(LongType())
+def _as_strong(reported: pd.Series, cases: pd.Series, visited: pd.Series, visits: pd.Series, r: pd.Series) -> pd.Series:
+    def one(days, y, seen, n, r) -> int:
+        order = np.argsort(days)
+        days, y, x = days[order], y[order].astype(float), np.zeros(len(days))
+        at = np.searchsorted(days, seen)
+        known = at < len(days)
+        known[known] = days[at[known]] == seen[known]
+        x[at[known]] = n[known]
+        return shifts_as_strong(x, y, r)
+
+    return pd.Series([one(*row) for row in zip(reported, cases, visited, visits, r)], dtype="int64")
+
+
+def outbreak_link_significance(
+    fact_visits: DataFrame, visit_hospitals: DataFrame, hospitals: DataFrame, clean_health: DataFrame, rate: str = "0.05"
+) -> DataFrame:
+    """Which local correlations are more than chance, with at most a share of ``rate`` false ones among them.
+
+    Both series follow the seasons, so days are no independent samples. Chance is therefore
+    measured by moving the cases against the visits by every possible number of days, which keeps the
+    course of each series. The rate is held over all links by the procedure of Benjamini and Hochberg.
+    A link's series are two arrays, as long as there are days.
+    """
+    visits, cases = map(materialize, _local_series(fact_visits, visit_hospitals, hospitals, clean_health))
+    r_of = F.explode(F.create_map(F.lit("flu"), F.col("r_flu"), F.lit("covid"), F.col("r_covid"))).alias("disease", "r")
+    links = _correlate(visits, cases, "region", "inner").select("region", "diagnosis_code", r_of).filter(F.col("r").isNotNull())
+
+    number = F.unix_date("day").alias("day")
+    cases_of = F.explode(F.create_map(F.lit("flu"), F.col("flu_cases"), F.lit("covid"), F.col("covid_cases"))).alias("disease", "y")
+    reported = cases.select("region", number, cases_of).filter(F.col("y").isNotNull()).groupBy("region", "disease").agg(
+        F.collect_list(F.struct("day", "y")).alias("reported")
+    )
+    visited = visits.select("region", "diagnosis_code", number, "x").groupBy("region", "diagnosis_code").agg(
+        F.collect_list(F.struct("day", "x")).alias("visited")
+    )
+    series = links.join(reported, ["region", "disease"]).join(visited, ["region", "diagnosis_code"])
+    tested = materialize(
+        series.select(
+            "region",
+            "diagnosis_code",
+            "disease",
+            F.size("reported").cast("bigint").alias("days"),
+            "r",
+            (_as_strong("reported.day", "reported.y", "visited.day", "visited.x", "r") + 1).alias("as_strong"),
+        ).withColumn("p_value", F.col("as_strong") / F.col("days"))
+    )
+    # The largest p-value that its rank allows. P-values are fractions of days, so there are few different ones.
+    up_to = Window.orderBy("p_value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = tested.groupBy("p_value").agg(F.count("*").alias("n"), F.first("as_strong").alias("k"), F.first("days").alias("days")).select(
+        "*", F.sum("n").over(up_to).cast("decimal(15,0)").alias("rank")
+    )
+    links_in_all = tested.agg(F.count("*").cast("decimal(15,0)")).scalar()
+    allowed = F.col("k") * links_in_all <= F.lit(Decimal(rate)) * F.col("rank") * F.col("days").cast("decimal(9,0)")
+    limit = ranked.filter(allowed).agg(F.max("p_value")).scalar()
+    significant = F.coalesce(F.col("p_value") <= limit, F.lit(False))
+    return tested.select("region", "diagnosis_code", "disease", "days", "r", "p_value", significant.alias("is_significant"))
 
 
 # --- jobs -------------------------------------------------------------------
@@ -114,3 +197,13 @@ def report_local_outbreaks_job(spark: SparkSession, root: str) -> DataFrame:
         read_hospitals(spark, root),
         cleaning.clean_health_reports(feeds.health),
     )
+
+
+def outbreak_link_significance_job(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    return outbreak_link_significance(
+        fact_patient_visits(feeds.visits),
+        read_visit_hospitals(spark, root),
+        read_hospitals(spark, root),
+        cleaning.clean_health_reports(feeds.health),
+    )
