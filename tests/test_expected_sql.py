@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from caredock.plans import analytics, cleaning, dimensions, dispensing, facts, history, lookups, reports, storage
+from caredock.plans import analytics, cleaning, constellation, dimensions, dispensing, event_dates, facts, history, lookups, reports, storage
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -77,6 +77,8 @@ CASES = {
     "scd2_patient_addresses": (history.scd2_patient_addresses_job, history.SCD2_PATIENT_ADDRESSES_SQL),
     "fact_pharmacy_dispensing": (dispensing.fact_pharmacy_dispensing_job, dispensing.FACT_PHARMACY_DISPENSING_SQL),
     "report_demand_drivers": (dispensing.report_demand_drivers_job, dispensing.REPORT_DEMAND_DRIVERS_SQL),
+    "load_constellation": (constellation.load_constellation_job, constellation.LOAD_CONSTELLATION_SQL),
+    "standardize_feed_dates": (event_dates.standardize_feed_dates_job, event_dates.STANDARDIZE_FEED_DATES_SQL),
     "visits_with_address_asof": (history.visits_with_address_asof_job, history.VISITS_WITH_ADDRESS_ASOF_SQL),
 }
 
