@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from caredock.functions.dates import date_from_id
 from caredock.plans import cleaning
@@ -123,18 +122,15 @@ def shifts_as_strong(visits: np.ndarray, cases: np.ndarray, r: float) -> int:
     return int((shifted > abs(r) - SAME_R).sum())
 
 
-@F.pandas_udf(LongType())
-def _as_strong(reported: pd.Series, cases: pd.Series, visited: pd.Series, visits: pd.Series, r: pd.Series) -> pd.Series:
-    def one(days, y, seen, n, r) -> int:
-        order = np.argsort(days)
-        days, y, x = days[order], y[order].astype(float), np.zeros(len(days))
-        at = np.searchsorted(days, seen)
-        known = at < len(days)
-        known[known] = days[at[known]] == seen[known]
-        x[at[known]] = n[known]
-        return shifts_as_strong(x, y, r)
-
-    return pd.Series([one(*row) for row in zip(reported, cases, visited, visits, r)], dtype="int64")
+def _with_chance(link: pd.DataFrame) -> pd.DataFrame:
+    """One link with the number of shifts, its own place included, at which the series agree as well."""
+    row = link.iloc[0]
+    order = np.argsort(row["reported"])
+    days, cases = row["reported"][order], row["cases"][order].astype(float)
+    counted = dict(zip(row["visited"], row["visits"]))
+    visits = np.array([counted.get(day, 0) for day in days], dtype=float)
+    names = ["region", "diagnosis_code", "disease", "r"]
+    return link[names].assign(days=len(days), as_strong=1 + shifts_as_strong(visits, cases, row["r"]))
 
 
 def outbreak_link_significance(
@@ -145,7 +141,7 @@ def outbreak_link_significance(
     Both series follow the seasons, so days are no independent samples. Chance is therefore
     measured by moving the cases against the visits by every possible number of days, which keeps the
     course of each series. The rate is held over all links by the procedure of Benjamini and Hochberg.
-    A link's series are two arrays, as long as there are days.
+    A task handles one link at a time, two arrays that are as long as there are days.
     """
     visits, cases = map(materialize, _local_series(fact_visits, visit_hospitals, hospitals, clean_health))
     r_of = F.explode(F.create_map(F.lit("flu"), F.col("r_flu"), F.lit("covid"), F.col("r_covid"))).alias("disease", "r")
@@ -160,23 +156,20 @@ def outbreak_link_significance(
         F.collect_list(F.struct("day", "x")).alias("visited")
     )
     series = links.join(reported, ["region", "disease"]).join(visited, ["region", "diagnosis_code"])
+    arrays = {"reported": "reported.day", "cases": "reported.y", "visited": "visited.day", "visits": "visited.x"}
     tested = materialize(
-        series.select(
-            "region",
-            "diagnosis_code",
-            "disease",
-            F.size("reported").cast("bigint").alias("days"),
-            "r",
-            (_as_strong("reported.day", "reported.y", "visited.day", "visited.x", "r") + 1).alias("as_strong"),
-        ).withColumn("p_value", F.col("as_strong") / F.col("days"))
+        series.select("region", "diagnosis_code", "disease", "r", *[F.col(c).alias(name) for name, c in arrays.items()])
+        .groupBy("region", "diagnosis_code", "disease")
+        .applyInPandas(_with_chance, "region string, diagnosis_code string, disease string, r double, days long, as_strong long")
+        .withColumn("p_value", F.col("as_strong") / F.col("days"))
     )
     # The largest p-value that its rank allows. P-values are fractions of days, so there are few different ones.
     up_to = Window.orderBy("p_value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = tested.groupBy("p_value").agg(F.count("*").alias("n"), F.first("as_strong").alias("k"), F.first("days").alias("days")).select(
-        "*", F.sum("n").over(up_to).cast("decimal(15,0)").alias("rank")
+    ranked = tested.groupBy("p_value").agg(F.count("*").alias("n"), F.min(F.struct("days", "as_strong")).alias("p")).select(
+        "p_value", "p.*", F.sum("n").over(up_to).cast("decimal(15,0)").alias("rank")
     )
     links_in_all = tested.agg(F.count("*").cast("decimal(15,0)")).scalar()
-    allowed = F.col("k") * links_in_all <= F.lit(Decimal(rate)) * F.col("rank") * F.col("days").cast("decimal(9,0)")
+    allowed = F.col("as_strong") * links_in_all <= F.lit(Decimal(rate)) * F.col("rank") * F.col("days").cast("decimal(9,0)")
     limit = ranked.filter(allowed).agg(F.max("p_value")).scalar()
     significant = F.coalesce(F.col("p_value") <= limit, F.lit(False))
     return tested.select("region", "diagnosis_code", "disease", "days", "r", "p_value", significant.alias("is_significant"))
