@@ -19,13 +19,19 @@ from caredock.schemas import FEED_SCHEMAS
 from caredock.sources.tables import TableStore
 
 EPOCH = "_epoch"
+BYTES_PER_TRIGGER = 256 * 1024 * 1024
 
 
-def read_feed_stream(spark: SparkSession, landing: str, feed: str, files_per_trigger: int = 4) -> DataFrame:
-    """A feed's landing folder as a stream, oldest files first."""
+def read_feed_stream(spark: SparkSession, landing: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A feed's landing folder as a stream, oldest files first.
+
+    A micro-batch takes up to ``BYTES_PER_TRIGGER`` of new files, however many they are,
+    or up to ``files_per_trigger`` files where that is given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return (
         spark.readStream.schema(FEED_SCHEMAS[feed])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -68,7 +74,7 @@ VISIT_FACT_SCHEMA = StructType.fromJson(
 )
 
 
-def stream_visit_records(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_visit_records(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Append valid visit records to the visits fact; invalid ones to quarantine."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(fact_patient_visits(batch), f"{store}/fact_patient_visits", epoch_id)
@@ -90,7 +96,7 @@ def read_visits_fact(spark: SparkSession, store: str) -> DataFrame:
 
 # --- running counts -----------------------------------------------------------
 
-def stream_daily_visit_counts(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_daily_visit_counts(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Running visits per (diagnosis, day) kept in the state store.
 
     No watermark: a record hundreds of days late still updates its day.
@@ -120,7 +126,7 @@ def read_daily_visit_counts(spark: SparkSession, store: str) -> DataFrame:
 
 # --- first bill per patient -----------------------------------------------------
 
-def stream_first_bill_per_patient(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_first_bill_per_patient(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each patient's validly dated bill with the smallest ``_seq``.
 
     The state store remembers every patient's kept bill across micro-batches;
@@ -151,7 +157,7 @@ def read_first_bills(spark: SparkSession, store: str) -> DataFrame:
 
 # --- address history ------------------------------------------------------------
 
-def stream_address_history(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_address_history(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Type 2 address history, rewritten only for patients in each micro-batch.
 
     The change log keeps every received row, so a late change is placed by
@@ -210,7 +216,7 @@ def _publish_with_outbreaks(tables: TableStore, feed: str, path: str, touched_da
     tables.publish({feed: path, "fact_outbreak": tables.write_version("fact_outbreak", fact)}, step)
 
 
-def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Visit side of the outbreak fact: merge first valid records, redo their days.
 
     A record can replace a patient's kept record only with a smaller
@@ -242,7 +248,7 @@ def stream_outbreak_visits(spark: SparkSession, landing: str, store: str, files_
     return _run(src.writeStream.foreachBatch(sink), f"{store}/_checkpoints/outbreak_visits")
 
 
-def stream_outbreak_reports(spark: SparkSession, landing: str, store: str, files_per_trigger: int = 4) -> StreamingQuery:
+def stream_outbreak_reports(spark: SparkSession, landing: str, store: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Report side of the outbreak fact: keep valid reports, redo their days."""
     tables = TableStore(spark, store)
     base = f"{store}/health_log"
