@@ -1,5 +1,6 @@
 """Streaming jobs over files landing in two waves, with a restart between."""
 
+import glob
 import tempfile
 
 import pytest
@@ -98,3 +99,12 @@ def test_outbreak_fact(spark, root):
         jobs.stream_outbreak_reports(spark, f"{root}/h/*", f"{root}/out")
     expected = facts.fact_outbreak(cleaning.clean_health_reports(health), cleaning.clean_visit_records(visits))
     same(jobs.read_outbreak_fact(spark, f"{root}/out"), expected)
+
+
+def test_many_small_files_are_one_micro_batch(spark, root):
+    visits = frame(spark, "visit_records", VISITS)
+    for i in range(9):
+        visits.filter(F.col("_seq") % 9 == i).coalesce(1).write.parquet(f"{root}/landing/{i}")
+    jobs.stream_daily_visit_counts(spark, f"{root}/landing/*", f"{root}/out")
+    assert len(glob.glob(f"{root}/out/daily_visit_updates/_epoch=*")) == 1
+    assert sum(r["visits"] for r in jobs.read_daily_visit_counts(spark, f"{root}/out").collect()) == 6
