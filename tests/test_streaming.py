@@ -108,3 +108,12 @@ def test_many_small_files_are_one_micro_batch(spark, root):
     jobs.stream_daily_visit_counts(spark, f"{root}/landing/*", f"{root}/out")
     assert len(glob.glob(f"{root}/out/daily_visit_updates/_epoch=*")) == 1
     assert sum(r["visits"] for r in jobs.read_daily_visit_counts(spark, f"{root}/out").collect()) == 6
+
+
+def test_first_bills_of_many_small_files_are_one_micro_batch(spark, root):
+    bills = frame(spark, "billing_records", BILLS)
+    for i in range(9):
+        bills.filter(F.col("_seq") % 9 == i).coalesce(1).write.parquet(f"{root}/landing/{i}")
+    jobs.stream_first_bill_per_patient(spark, f"{root}/landing/*", f"{root}/out")
+    assert len(glob.glob(f"{root}/out/first_bill_updates/_epoch=*")) == 1
+    same(jobs.read_first_bills(spark, f"{root}/out"), cleaning.clean_billing(bills))
