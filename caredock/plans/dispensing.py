@@ -40,7 +40,9 @@ def report_demand_drivers(dispensing: DataFrame, visits: DataFrame) -> DataFrame
 
     Only months in which the medicine was counted take part; a diagnosis
     without visits in such a month has 0. Both sides are monthly sums before
-    they meet, so the join grows with medicines, codes and months only.
+    they meet, so the join grows with medicines, codes and months only. A medicine
+    stays in one task, which sums its pairs there; a fixed number of tasks
+    share the medicines, as each small row becomes one per diagnosis.
     """
     month = (F.col("date_id") / 100).cast("int").alias("month")
     x = dispensing.groupBy("medication_name", month).agg(F.sum("dispensed").cast(EXACT).alias("x"))
@@ -51,7 +53,8 @@ def report_demand_drivers(dispensing: DataFrame, visits: DataFrame) -> DataFrame
         "diagnosis_code", "month", F.coalesce(F.col("counts")[F.col("month")], F.lit(0)).cast(EXACT).alias("y")
     )
     products = {"x": F.col("x"), "y": F.col("y"), "xx": F.col("x") * F.col("x"), "yy": F.col("y") * F.col("y"), "xy": F.col("x") * F.col("y")}
-    sums = x.join(y, "month").groupBy("medication_name", "diagnosis_code").agg(
+    tasks = int(x.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = x.repartition(tasks, "medication_name").join(F.broadcast(y), "month").groupBy("medication_name", "diagnosis_code").agg(
         F.count("*").alias("months"), *[F.sum(c).alias(name) for name, c in products.items()]
     )
     return sums.select("medication_name", "diagnosis_code", "months", _pearson(F.col("months"), "x", "y").alias("r"))
