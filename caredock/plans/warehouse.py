@@ -99,18 +99,20 @@ def validate(tables: dict[str, DataFrame]) -> list[str]:
     """Key rule violations of the written tables, as readable messages.
 
     All checks run as one Spark job: each contributes its violation count.
+    Stored keys hardly repeat, so rows are dealt out by key before they are
+    counted; a task that counted a whole file's keys would hold them all.
     """
     checks: list[tuple[str, DataFrame]] = []
     for name, df in tables.items():
         spec = WAREHOUSE[name]
-        checks.append((f"{name}: key {','.join(spec.key)} null or repeated", check_unique(df, list(spec.key))))
+        checks.append((f"{name}: key {','.join(spec.key)} null or repeated", check_unique(df.repartition(*spec.key), list(spec.key))))
         for column, dim in spec.foreign_keys.items():
             if dim in tables:
                 checks.append(
                     (f"{name}.{column}: values missing from {dim}", check_foreign_key(df, tables[dim], column, DIMENSION_KEYS[dim]))
                 )
     if "dim_medication" in tables:
-        checks.append(("dim_medication: medication_id repeated", check_unique(tables["dim_medication"], ["medication_id"])))
+        checks.append(("dim_medication: medication_id repeated", check_unique(tables["dim_medication"].repartition("medication_id"), ["medication_id"])))
     union = None
     for i, (_, violations) in enumerate(checks):
         part = violations.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")

@@ -1,11 +1,13 @@
 """Catalog tables over published versions, SQL parameters, and plan checks."""
 
+import dataclasses
 import datetime as dt
 import tempfile
 
 import pytest
 
-from caredock.plans import analytics, cleaning, facts, history, lookups, reports, warehouse
+from caredock.operators import check_unique
+from caredock.plans import analytics, cleaning, dispensing, facts, history, lookups, reports, warehouse
 from caredock.sources.catalog import create_warehouse, drop_warehouse, refresh_warehouse
 from caredock.sources.feeds import Feeds
 from caredock.sources.tables import TableStore
@@ -74,3 +76,23 @@ def test_scans_read_only_needed_columns(spark, root_small):
     built = reports._Built(spark, root_small, details=reports.PATIENT_GROUPS)
     plan = reports.report_treatment_cost(built.fact_tc, built.dim_diag, built.dim_pat)._jdf.queryExecution().executedPlan().toString()
     assert "name:string" not in plan and "diagnosis_description" not in plan
+
+
+def test_medicines_and_diagnoses_are_summed_where_they_meet(spark, root_small):
+    plan = dispensing.report_demand_drivers_job(spark, root_small)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(medication_name" in line]
+    assert exchanges and not any("diagnosis_code" in line for line in exchanges)
+
+
+def test_stored_keys_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    plans = []
+
+    def check(df, keys, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return check_unique(df, keys, *rest)
+
+    monkeypatch.setattr(warehouse, "check_unique", check)
+    fact = spark.createDataFrame([(1, "FLU"), (1, "FLU")], "report_seq long, diagnosis_code string")
+    monkeypatch.setitem(warehouse.WAREHOUSE, "fact_outbreak", dataclasses.replace(warehouse.WAREHOUSE["fact_outbreak"], foreign_keys={}))
+    assert len(warehouse.validate({"fact_outbreak": fact})) == 1
+    assert all("REPARTITION_BY_COL" in plan for plan in plans)
