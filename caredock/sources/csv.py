@@ -22,10 +22,28 @@ CSV_OPTIONS = {
 }
 
 
+# A quoted field that ends in the line where it begins.
+CLOSED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
+
+
+def one_line_per_row(spark: SparkSession, path: str) -> bool:
+    """Whether every row ends where its line ends, so that several tasks can read parts of one file.
+
+    False if a quoted field stays open at a line's end, and also for carriage
+    returns, stray quotes and blank lines of spaces, which only a reader of whole files takes as they are.
+    """
+    line = F.col("value")
+    opened = F.contains(line, F.lit('"')) & F.contains(F.regexp_replace(line, CLOSED_FIELD, "$1"), F.lit('"'))
+    odd = opened | F.contains(line, F.lit("\r")) | line.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.option("lineSep", "\n").text(path).agg(F.bool_or(odd)).first()[0]
+
+
 def _read_text(spark: SparkSession, path: str) -> DataFrame:
     """All columns as text, named by the header; files that order them differently stop the read."""
     reader = spark.read.options(**CSV_OPTIONS)
     header = reader.option("inferSchema", "false").csv(path).schema
+    if one_line_per_row(spark, path):
+        reader = reader.option("multiLine", "false").option("lineSep", "\n")
     return reader.schema(header).option("enforceSchema", "false").csv(path)
 
 
@@ -50,16 +68,17 @@ def read_numbered_csv(
 ) -> DataFrame:
     """As :func:`read_csv`, with ``number`` counting the rows by file name, then by place in the file.
 
-    Columns in ``unknown`` may be missing and are then null. Spark reads a
-    file's rows in order and its row ids grow with them; they are stored once,
-    and each file's rows are numbered on from those of the files before it.
+    Columns in ``unknown`` may be missing and are then null. A task reads the rows
+    of a file, or of a part of it, in order, and its row ids grow with them; they are
+    stored once, and each part's rows are numbered on from those of the parts before it.
     """
     raw = _read_text(spark, path)
-    rows = materialize(raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")))
-    files = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    files = files.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = rows.join(files, "_file").withColumn(number, F.col("_before") + F.col("_id") - F.col("_first") + 1)
+    part = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    rows = materialize(raw.select("*", *part, F.monotonically_increasing_id().alias("_id")))
+    parts = rows.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = rows.join(F.broadcast(parts), ["_file", "_start"]).withColumn(number, F.col("_before") + F.col("_id") - F.col("_first") + 1)
     numbered = numbered.withColumns({c: F.lit(None).cast("string") for c in unknown if c not in raw.columns})
     missing = [f.name for f in schema.fields if f.name not in numbered.columns]
     if missing:

@@ -8,12 +8,13 @@ import uuid
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caredock.plans import cleaning, facts, storage
 from caredock.plans.facts import fact_patient_visits
 from caredock.schemas import FEED_SCHEMAS
 from caredock.sources import jdbc
-from caredock.sources.csv import read_csv, write_csv
+from caredock.sources.csv import read_csv, read_numbered_csv, write_csv
 from caredock.sources.feeds import Feeds
 from caredock.sources.tables import TableStore
 
@@ -182,3 +183,23 @@ def test_rejected_health_reports_are_delivered(spark, root_small):
     assert rejected.count() > 0 and rejected.exceptAll(raw).count() == 0
     assert kept.select("_seq").union(rejected.select("_seq")).exceptAll(raw.select("_seq")).count() == 0
     assert kept.count() + rejected.count() == raw.count()
+
+
+def test_parts_of_a_csv_file_are_read_by_several_tasks(spark):
+    schema = "_seq long, name string"
+    rows = spark.range(1, 2001).selectExpr("id AS _seq", "concat('a, \"', id, '\"') AS name").coalesce(1)
+    path = os.path.join(scratch(), "csv")
+    write_csv(rows, path)
+    broken = os.path.join(scratch(), "csv")
+    write_csv(rows.withColumn("name", F.concat("name", F.lit("\n,end"))), broken)  # made-up line breaks inside fields
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        back = read_csv(spark, path, rows.schema)
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted(map(tuple, back.collect())) == [(i, f'a, "{i}"') for i in range(1, 2001)]
+        numbered = read_numbered_csv(spark, path, StructType.fromDDL("place long, " + schema), number="place")
+        assert numbered.count() == 2000 and numbered.filter("place <> _seq").isEmpty()
+        assert sorted(map(tuple, read_csv(spark, broken, rows.schema).collect())) == [(i, f'a, "{i}"\n,end') for i in range(1, 2001)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
