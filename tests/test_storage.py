@@ -16,7 +16,7 @@ from caredock.schemas import FEED_SCHEMAS
 from caredock.sources import jdbc
 from caredock.sources.csv import read_csv, read_numbered_csv, write_csv
 from caredock.sources.feeds import Feeds
-from caredock.sources.tables import TableStore
+from caredock.sources.tables import TableStore, stage_batches
 
 
 def scratch():
@@ -203,3 +203,10 @@ def test_parts_of_a_csv_file_are_read_by_several_tasks(spark):
         assert sorted(map(tuple, read_csv(spark, broken, rows.schema).collect())) == [(i, f'a, "{i}"\n,end') for i in range(1, 2001)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_staged_batch_is_one_file(spark):
+    path = scratch()
+    stage_batches(spark.range(0, 4000, 1, 16).selectExpr("id", "CAST(id % 5 AS int) AS _batch"), path, "_batch")
+    assert len(glob.glob(f"{path}/_batch=*/*.parquet")) == 5
+    assert spark.read.parquet(path).count() == 4000
