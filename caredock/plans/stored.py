@@ -74,8 +74,7 @@ def load_plain_csv(spark: SparkSession, paths: dict[str, str], store_root: str)
     unknown = ("batch_id", "count_date")
     feeds = {}
     for name in LOAD_FEEDS:
-        rows = materialize(read_numbered_csv(spark, paths[name], FEED_SCHEMAS[name], unknown))
-        feeds[name] = rows
+        feeds[name] = read_numbered_csv(spark, paths[name], FEED_SCHEMAS[name], unknown)
     load_warehouse(spark, feeds, store_root)
     return TableStore(spark, store_root)
 

@@ -134,7 +134,7 @@ class TableStore:
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new, unpublished version folder; returns its path."""
         path = f"{self.root}/{name}/v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
