@@ -76,11 +76,11 @@ def merge_address_batch(store: TableStore, batch: DataFrame, step: str) -> None:
     spark = store.spark
     log_path = f"{store.root}/_address_log"
     stage_batches(batch, log_path, "batch_id")
-    touched = batch.select("patient_id")
+    touched, rows = batch.select("patient_id"), batch.count()
     log = spark.read.schema(FEED_SCHEMAS["address_changes"]).parquet(log_path)
-    rebuilt = scd2_patient_addresses(rows_with_keys(log, touched, "patient_id"))
+    rebuilt = scd2_patient_addresses(rows_with_keys(log, touched, "patient_id", rows))
     if store.has("address_history"):
-        before = rows_with_keys(store.read("address_history"), touched, "patient_id")
+        before = rows_with_keys(store.read("address_history"), touched, "patient_id", rows)
         changes = row_changes(before, rebuilt, HISTORY_KEYS, F.lit(True), HISTORY_KEYS)
         path = store.write_changes("address_history", changes, HISTORY_KEYS)
     else:

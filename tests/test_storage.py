@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caredock.operators.merge import rows_with_keys
 from caredock.plans import cleaning, facts, storage
 from caredock.plans.facts import fact_patient_visits
 from caredock.schemas import FEED_SCHEMAS
@@ -210,3 +211,15 @@ def test_a_staged_batch_is_one_file(spark):
     stage_batches(spark.range(0, 4000, 1, 16).selectExpr("id", "CAST(id % 5 AS int) AS _batch"), path, "_batch")
     assert len(glob.glob(f"{path}/_batch=*/*.parquet")) == 5
     assert spark.read.parquet(path).count() == 4000
+
+
+def test_many_changed_keys_do_not_pass_through_the_driver(spark):
+    store = TableStore(spark, scratch())
+    store.publish({"numbers": store.write_version("numbers", spark.range(400_000).selectExpr("id", "id % 7 AS n"))}, "all")
+    gone = spark.range(150_000).selectExpr("id", "id % 7 AS n", "true AS _gone")
+    store.publish({"numbers": store.write_changes("numbers", gone, ["id"])}, "fewer")
+    left = store.read("numbers")
+    kept = rows_with_keys(left, spark.read.parquet(store.current()["numbers"]["path"]), "id", 400_000)
+    for rows in (left, kept):
+        assert rows.count() == 250_000
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
