@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from caredock.plans import warehouse
+from caredock.operators import merge
+from caredock.plans import cleaning, warehouse
 from caredock.schemas import DIMENSIONS, FACTS
 from caredock.sources.feeds import Feeds
 from caredock.sources.tables import TableStore
@@ -99,6 +100,16 @@ def test_quarantine_written(spark, full_store):
     assert reasons[("health_reports", 44)] == "invalid_date"
 
 
+def test_large_feeds_are_rejected_by_more_tasks(spark, feeds, monkeypatch):
+    received = [feeds[n] for n in warehouse.LOAD_FEEDS]
+    expected = sorted(cleaning.rejected_rows(*received).collect())
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 1)
+    rejected = cleaning.rejected_rows(*received)
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    assert "6), REPARTITION_BY_NUM" in plan  # the six bills
+    assert sorted(rejected.collect()) == expected
+
+
 def test_validation_failure_publishes_nothing(spark, feeds, monkeypatch):
     original = warehouse.build_tables
 
