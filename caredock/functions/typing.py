@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 PATIENT_ID_PATTERN = r"^[0-9]+(\.0+)?\z"
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
-MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below this
 
 TRUE_TOKENS = ["true", "1"]
 FALSE_TOKENS = ["false", "0"]
@@ -28,11 +27,10 @@ def parse_money(c: Column | str) -> Column:
 
     Null when the text is not an optional minus, digits and an optional
     fraction, or when the rounded value is too large for decimal(10,2).
-    The string is cast straight to a scale-2 decimal, so it is rounded once.
+    One cast rounds the string once and finds what is too large.
     """
     t = F.trim(_col(c))
-    v = F.when(t.rlike(MONEY_PATTERN), t.try_cast("decimal(38,2)"))
-    return F.when(F.abs(v) < F.lit(MONEY_LIMIT), v.cast("decimal(10,2)"))
+    return F.when(t.rlike(MONEY_PATTERN), t.try_cast("decimal(10,2)"))
 
 
 def parse_claim(c: Column | str) -> Column:

@@ -53,6 +53,11 @@ def test_money(spark):
     ]
 
 
+def test_money_is_cast_once(spark):
+    plan = spark.createDataFrame([], "v string").select(parse_money("v"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("cast(") == 1
+
+
 def test_claim(spark):
     values = ["True", "true", "FALSE", "1", "0", " yes ", "", None, " True "]
     assert one_col(spark, values, parse_claim) == [True, True, False, True, False, None, None, None, True]
