@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caredock.operators.merge import sized_for
 from caredock.plans import reports
 from caredock.plans.warehouse import LOAD_FEEDS, load_warehouse
 from caredock.schemas import DIMENSIONS, FACTS, FEED_SCHEMAS
@@ -90,8 +91,10 @@ def _loaded(spark: SparkSession, root: str, purpose: str) -> TableStore:
 def warehouse_reports_job(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse, name its tables in a catalog and answer the three reports from them."""
     database = f"caredock_{uuid.uuid4().hex[:12]}"
-    create_warehouse(spark, database, _loaded(spark, root, "reports"))
-    answers = materialize(answer_reports(spark, database))
+    store = _loaded(spark, root, "reports")
+    create_warehouse(spark, database, store)
+    with sized_for(spark, max(store.counts(FACTS).values())):
+        answers = materialize(answer_reports(spark, database))
     drop_warehouse(spark, database)
     return answers
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caredock.operators import check_foreign_key, check_unique
-from caredock.operators.merge import row_changes, rows_with_keys, sized_side
+from caredock.operators.merge import dealt_out, row_changes, rows_with_keys, sized_for, sized_side
 from caredock.plans import cleaning
 from caredock.plans.dimensions import (
     dim_date_from_clean,
@@ -100,19 +100,25 @@ def validate(tables: dict[str, DataFrame]) -> list[str]:
 
     All checks run as one Spark job: each contributes its violation count.
     Stored keys hardly repeat, so rows are dealt out by key before they are
-    counted; a task that counted a whole file's keys would hold them all.
+    counted, over more tasks the more there are; a task that counted a whole
+    file's keys would hold them all.
     """
     checks: list[tuple[str, DataFrame]] = []
+    rows = _in_parallel({name: df.count for name, df in tables.items()})
+
+    def by_key(name: str, *keys: str) -> DataFrame:
+        return dealt_out(tables[name].repartition(*keys), rows[name], *keys)
+
     for name, df in tables.items():
         spec = WAREHOUSE[name]
-        checks.append((f"{name}: key {','.join(spec.key)} null or repeated", check_unique(df.repartition(*spec.key), list(spec.key))))
+        checks.append((f"{name}: key {','.join(spec.key)} null or repeated", check_unique(by_key(name, *spec.key), list(spec.key))))
         for column, dim in spec.foreign_keys.items():
             if dim in tables:
                 checks.append(
                     (f"{name}.{column}: values missing from {dim}", check_foreign_key(df, tables[dim], column, DIMENSION_KEYS[dim]))
                 )
     if "dim_medication" in tables:
-        checks.append(("dim_medication: medication_id repeated", check_unique(tables["dim_medication"].repartition("medication_id"), ["medication_id"])))
+        checks.append(("dim_medication: medication_id repeated", check_unique(by_key("dim_medication", "medication_id"), ["medication_id"])))
     union = None
     for i, (_, violations) in enumerate(checks):
         part = violations.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
@@ -175,7 +181,12 @@ def load_warehouse(
     Raises :class:`LoadValidationError`, publishing nothing, if a written
     table breaks a key rule.
     """
-    store = TableStore(spark, store_root)
+    with sized_for(spark, max(df.count() for df in feeds.values())):
+        return _load_whole_feeds(TableStore(spark, store_root), feeds, snapshot_date)
+
+
+def _load_whole_feeds(store: TableStore, feeds: dict[str, DataFrame], snapshot_date: dt.date) -> DataFrame:
+    spark = store.spark
     # A full load stages no batches, so its first rows per key belong to none.
     clean = {n: df if n == "_clean_health" else df.withColumn("_batch", F.lit(None).cast("int")) for n, df in clean_feeds(feeds).items()}
     versions = _write_versions(store, clean)

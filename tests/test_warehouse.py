@@ -110,6 +110,27 @@ def test_large_feeds_are_rejected_by_more_tasks(spark, feeds, monkeypatch):
     assert sorted(rejected.collect()) == expected
 
 
+def test_large_loads_use_more_tasks(spark, feeds, monkeypatch):
+    expected = sorted(warehouse.load_warehouse(spark, feeds, scratch()).collect())
+    original, during = warehouse.build_tables, []
+    partitions, read = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+
+    def seen(*args, **kwargs):
+        during.append((spark.conf.get(partitions), spark.conf.get(read)))
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(warehouse, "build_tables", seen)
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 1)
+    before = spark.conf.get(partitions), spark.conf.get(read)
+    spark.conf.set(partitions, "2")
+    try:
+        assert sorted(warehouse.load_warehouse(spark, feeds, scratch()).collect()) == expected
+        assert during == [(str(max(df.count() for df in feeds.values())), "16m")]
+        assert (spark.conf.get(partitions), spark.conf.get(read)) == ("2", before[1])
+    finally:
+        spark.conf.set(partitions, before[0])
+
+
 def test_validation_failure_publishes_nothing(spark, feeds, monkeypatch):
     original = warehouse.build_tables
 
